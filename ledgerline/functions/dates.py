@@ -16,8 +16,8 @@ YEAR_FIRST = "ymd"
 DAY_FIRST = "dmy"
 
 _SHAPES = {
-    YEAR_FIRST: (r"^(\d{4})-(\d{1,2})-(\d{1,2})$", 1, 2, 3),
-    DAY_FIRST: (r"^(\d{1,2})-(\d{1,2})-(\d{4})$", 3, 2, 1),
+    YEAR_FIRST: (r"^\d{4}-\d{1,2}-\d{1,2}$", "yyyy-M-d", r"^0000-"),
+    DAY_FIRST: (r"^\d{1,2}-\d{1,2}-\d{4}$", "d-M-yyyy", r"-0000$"),
 }
 
 
@@ -26,14 +26,15 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_feed_date(c: Column | str, order: str) -> Column:
-    """Parse '-'-joined date text in ``order`` ('ymd' or 'dmy'); null when invalid."""
-    pattern, yi, mi, di = _SHAPES[order]
+    """Parse '-'-joined date text in ``order`` ('ymd' or 'dmy'); null when invalid.
+
+    The shape check admits only one- or two-digit months and days and a
+    four-digit year other than 0000; the strict parser then rejects dates that
+    do not exist (2023-02-30).
+    """
+    shape, pattern, year_zero = _SHAPES[order]
     c = _col(c)
-    y = F.regexp_extract(c, pattern, yi)
-    m = F.lpad(F.regexp_extract(c, pattern, mi), 2, "0")
-    d = F.lpad(F.regexp_extract(c, pattern, di), 2, "0")
-    iso = F.concat_ws("-", y, m, d)
-    return F.when(c.rlike(pattern) & (y != F.lit("0000")), F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(c.rlike(shape) & ~c.rlike(year_zero), F.try_to_date(c, pattern))
 
 
 def month_label(c: Column | str) -> Column:
