@@ -21,7 +21,8 @@ from ledgerline.plans import silver as silver_plans
 from ledgerline.plans.runs import TABLE_ROWS_SCHEMA, sales_run
 from ledgerline.sources import exports, warehouse
 from ledgerline.sources.feeds import SILVER_SCHEMA
-from ledgerline.sources.tables import load_report_requests, load_sources
+from ledgerline.sources.tables import SourceTables, load_report_requests, load_sources
+from ledgerline.streaming.merge import merge_keep_first
 
 
 def _silver(spark: SparkSession, base: str) -> DataFrame:
@@ -356,6 +357,35 @@ def scan_silver(spark: SparkSession, base: str) -> DataFrame:
     return exports.read_csv_table(spark, path, SILVER_SCHEMA)
 
 
+# -- incremental --------------------------------------------------------------
+MERGE_CUTOFF = "2024-01-01 00:00:00"
+
+
+def silver_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Load silver from rows received before 2024-01-01 UTC, then merge the later rows in (twice: idempotent)."""
+    run = sales_run(spark, base)
+    src = run.sources
+    cutoff = F.to_utc_timestamp(F.lit(MERGE_CUTOFF), "UTC")
+
+    def part(early: bool):
+        cond = (F.col("received_at") < cutoff) if early else (F.col("received_at") >= cutoff)
+        return load_sources_subset(src, cond)
+
+    run.store("merge_winners", silver_plans.deduplicated(part(True)))
+    later = silver_plans.stacked(part(False))
+    for _ in range(2):
+        merged = merge_keep_first(run.stored("merge_winners"), later)
+        run.store("merge_winners", merged)
+    return silver_plans.silver_order(silver_plans.to_silver(run.stored("merge_winners")))
+
+
+def load_sources_subset(src: SourceTables, cond) -> SourceTables:
+    """The same sources with both feeds restricted by ``cond``."""
+    from dataclasses import replace
+
+    return replace(src, feed_a=src.feed_a.where(cond), feed_b=src.feed_b.where(cond))
+
+
 # -- approximate and learned -------------------------------------------------
 def approx_distinct_products_by_month(spark: SparkSession, base: str) -> DataFrame:
     return sketches.approx_distinct_products_by_month(_silver(spark, base))

@@ -1,0 +1,19 @@
+"""Incremental upsert of newly arrived feed rows into a stored keep-first table.
+
+Keep-first is a minimum over an ordering, so it folds: the winners of
+(stored winners plus new rows) equal the winners of all rows ever seen, and
+merging the same new rows again changes nothing. A merge is therefore one
+partially-aggregated ``groupBy(order_id)`` over the stored table and the
+cleaned new rows, written as a new version of the table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ledgerline.operators.dedupe import keep_first
+
+
+def merge_keep_first(stored_winners: DataFrame, incoming_cleaned: DataFrame) -> DataFrame:
+    """New winners after merging cleaned incoming rows (with source_rank) into stored winners."""
+    return keep_first(stored_winners.unionByName(incoming_cleaned.select(*stored_winners.columns)))
