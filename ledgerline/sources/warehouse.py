@@ -66,7 +66,7 @@ def scan_published(spark: SparkSession, name: str, database: str = DEFAULT_DATAB
     """Read a published table, raising ``WarehouseNotPublished`` when it is not there."""
     if not spark.catalog.databaseExists(database):
         raise WarehouseNotPublished(f"warehouse {database!r} has not been published; run the refresh first")
-    if not spark.catalog.tableExists(name, database):
+    if not spark.catalog.tableExists(f"{database}.{name}"):
         raise WarehouseNotPublished(f"table {name!r} is not published in warehouse {database!r}")
     return spark.table(f"{database}.{name}")
 
