@@ -358,17 +358,19 @@ def scan_silver(spark: SparkSession, base: str) -> DataFrame:
 
 
 # -- incremental --------------------------------------------------------------
-MERGE_CUTOFF = "2024-01-01 00:00:00"
+# 2024-01-01 00:00:00 UTC in microseconds since the epoch, so the cutoff does
+# not depend on the session time zone.
+MERGE_CUTOFF_MICROS = 1_704_067_200_000_000
 
 
 def silver_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
     """Load silver from rows received before 2024-01-01 UTC, then merge the later rows in (twice: idempotent)."""
     run = sales_run(spark, base)
     src = run.sources
-    cutoff = F.to_utc_timestamp(F.lit(MERGE_CUTOFF), "UTC")
+    arrived = F.unix_micros("received_at")
 
     def part(early: bool):
-        cond = (F.col("received_at") < cutoff) if early else (F.col("received_at") >= cutoff)
+        cond = (arrived < MERGE_CUTOFF_MICROS) if early else (arrived >= MERGE_CUTOFF_MICROS)
         return load_sources_subset(src, cond)
 
     run.store("merge_winners", silver_plans.deduplicated(part(True)))
