@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ledgerline.llm import exact_dedup, mixing, packing, sharding, simhash, toxicity
+from ledgerline.llm import exact_dedup, licenses, mixing, packing, quality, sharding, simhash, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -62,3 +62,14 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score and prediction for every document."""
     scored = toxicity.score(read(spark, folder, "documents").select("doc_id", "text"), toxicity_model(spark, folder))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept."""
+    judged = quality.judge(read(spark, folder, "documents").drop("n_chars"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.scan(read(spark, folder, "documents"))
