@@ -8,14 +8,19 @@ one after the other, and a word's ids can be kept.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-KEPT_WORDS = 200_000
-PLAIN_WORD = re.compile(rb"[a-z]+")
+KEPT_WORDS = 700_000
+#: Lower-case letters up to U+00FF, in UTF-8: they need no normalising, and stay together.
+PLAIN_WORD = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
+#: Such a word before ASCII punctuation, which the tokenizer splits off; an apostrophe may start an ending like 's.
+ENDED_WORD = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([!-&(-/:-@\[-`{-~]+)")
+#: First bytes of the combining marks that may join a letter before them.
+MARKS = re.compile(rb"[\xcc\xcd]")
 
 
 class WordTokenizer:
@@ -26,26 +31,30 @@ class WordTokenizer:
         self.whole.encode_special_tokens = True  # in a text, a special token's name is ordinary text
         if self.whole.encode("a b", add_special_tokens=False).ids != self.whole.encode(" a\n b ", add_special_tokens=False).ids:
             raise ValueError(f"{path}: this tokenizer does not drop white space")
-        self.plain = Tokenizer(Tokenizer.from_file(path).model)  # lower-case letters need no normalising or splitting
+        self.plain = Tokenizer(Tokenizer.from_file(path).model)
+        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         documents = []
         for text in texts:
             content = text.encode("utf-8", "replace")
-            documents.append((content.lower() if text.isascii() else content).split())
-        new = set().union(*documents).difference(self.known)
-        if len(self.known) + len(new) > KEPT_WORDS:
+            documents.append((content if MARKS.search(content) else content.lower()).split())
+        seen = set().union(*documents)
+        if len(self.known) + len(seen) > KEPT_WORDS:
             self.known.clear()
-            new = set().union(*documents)
-        plain = [w for w in new if PLAIN_WORD.fullmatch(w)]
-        self.learn(self.plain, plain)
-        self.learn(self.whole, list(new.difference(plain)))
+        new = seen.difference(self.known)
+        ended = [(found[0], found[1], found[2]) for found in map(ENDED_WORD.fullmatch, new) if found]
+        parts = new.difference(w for w, _, _ in ended).union(*(pair[1:] for pair in ended)).difference(self.known)
+        plain = set(filter(PLAIN_WORD.fullmatch, parts))
+        self.learn(self.plain, list(plain))
+        self.learn(self.whole, list(parts - plain))
+        self.known.update((w, self.known[word] + self.known[end]) for w, word, end in ended)
         return (b"".join(map(self.known.__getitem__, words)) for words in documents)
 
     def learn(self, tokenizer: Tokenizer, words: list[bytes]) -> None:
         found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
+        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(words, found))
 
 
 @lru_cache(maxsize=1)
