@@ -14,7 +14,7 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer, pre_tokenizers
 
-KEPT_WORDS = 700_000
+KEPT_WORDS = 500_000
 #: Lower-case letters up to U+00FF, in UTF-8: they need no normalising, and stay together.
 PLAIN_WORD = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
 #: Such a word before ASCII punctuation, which the tokenizer splits off; an apostrophe may start an ending like 's.
