@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline.llm import exact_dedup, jobs, mixing, packing, simhash, toxicity
-from ledgerline.llm.rows import LOCATOR, free_name, located, store
+from ledgerline.llm.rows import LOCATOR, free_name, lasting, located, store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,11 +22,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with equal texts."""
+    docs = lasting(docs)
     return without(docs, exact_dedup.deduplicate(docs).where(~F.col("kept")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that SimHash fingerprints link."""
+    docs = lasting(docs)
     return without(docs, simhash.near_duplicates(docs, shingle_words=3, radius=2).where(~F.col("kept")))
 
 

@@ -13,7 +13,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ledgerline.llm.expressions import words
-from ledgerline.llm.rows import LOCATOR, located
+from ledgerline.llm.rows import LOCATOR, lasting, located
 
 #: What separates words in lower-cased text: ASCII other than digits and letters.
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -91,7 +91,7 @@ def scan(docs: DataFrame) -> DataFrame:
     the first and last of these places, null without any. ``labels`` has the labels of all notices too;
     ``score`` is the largest share of a notice that was found, 0 without any.
     """
-    base = F.col("naming")
+    docs, base = lasting(docs), F.col("naming")
     labels = lambda column: F.array_join(F.array_sort(F.collect_set(column)), ",")
     found = find_notices(docs).groupBy(*LOCATOR).agg(
         F.count_if(base).alias("n_base"), F.min(F.when(base, F.col("first_word"))).cast("long").alias("first_word"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ledgerline.llm.rows import LOCATOR, free_name, located, store
+from ledgerline.llm.rows import LOCATOR, free_name, lasting, located, store
 
 WORD = r"[^\x20\x09-\x0D]+"
 ROWS_PER_BUCKET = 2_000
@@ -90,6 +90,7 @@ def schedule(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float
 
 def mix(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: all columns of ``docs``, each document as often as it is taken, in order of finish time."""
+    docs = lasting(docs)
     rows = located(docs)
     names = [c for c in rows.columns if c not in LOCATOR]
     copies, finish = free_name(names, "copies"), free_name(names, "finish")

@@ -23,22 +23,28 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(workspace.write(df, workspace.path("llm", f"{name}-{uuid.uuid4().hex[:12]}")))
 
 
+def lasting(docs: DataFrame) -> DataFrame:
+    """``docs`` itself if it reads a stored table, of which rows may have been filtered and columns chosen; else a stored copy.
+
+    Call it before locating the rows of one frame more than once.
+    """
+    try:
+        docs.select(docs.metadataColumn("_metadata")["row_index"])
+        return docs
+    except AnalysisException:
+        return store(docs, "rows")
+
+
 def located(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The named columns (default: all) with the row's locator: ``at_file``, ``at_row``.
 
-    ``docs`` is a stored Parquet table, of which rows may have been filtered and columns chosen. Any
-    other frame is stored first. Own columns of the locator's names are replaced.
+    Own columns of the locator's names are replaced.
     """
+    docs = lasting(docs)
+    place = docs.metadataColumn("_metadata")
     names = [c for c in columns or docs.columns if c.lower() not in LOCATOR]
-    try:
-        place = docs.metadataColumn("_metadata")
-        return docs.select(
-            *[docs[f"`{c}`"] for c in names],
-            F.xxhash64(place["file_path"]).alias("at_file"),
-            place["row_index"].alias("at_row"),
-        )
-    except AnalysisException:
-        return located(store(docs.select(*[docs[f"`{c}`"] for c in names]), "rows"), names)
+    return docs.select(
+        *[docs[f"`{c}`"] for c in names], F.xxhash64(place["file_path"]).alias("at_file"), place["row_index"].alias("at_row"))
 
 
 def free_name(taken: list[str], name: str) -> str:
