@@ -287,6 +287,7 @@ def full_refresh(spark: SparkSession, base: str) -> DataFrame:
 def scan_published(spark: SparkSession, base: str) -> DataFrame:
     """Read back every published table by name; row counts of what reading returns."""
     run = sales_run(spark, base)
+    run.ensure_published()
     rows = [(name, run.published(name).count()) for name in warehouse.PUBLISHED_TABLES]
     return spark.createDataFrame(rows, TABLE_ROWS_SCHEMA)
 
@@ -294,7 +295,7 @@ def scan_published(spark: SparkSession, base: str) -> DataFrame:
 def _tables(spark: SparkSession, base: str):
     """Table reader over the published warehouse; publishes this run first if it has not been."""
     run = sales_run(spark, base)
-    run.published(warehouse.SILVER_TABLE)
+    run.ensure_published()
     return run.published
 
 

@@ -9,7 +9,8 @@ reading the previous stage's stored output rather than re-deriving it:
 
 Every write goes to a new version folder inside the run folder, so replacing
 a table never rewrites files that a published table or a running reader
-still points at. Runs are memoized per Spark application and data folder;
+still points at. Input files are listed anew at every build, and stored tables
+are rebuilt once files have come or gone. Runs are memoized per Spark application and data folder;
 ``sales_run`` returns the same run for repeated calls.
 """
 
@@ -46,6 +47,14 @@ class SalesRun:
         self._versions: dict[str, int] = {}
         self.current: dict[str, str] = {}
 
+    def has(self, name: str) -> bool:
+        """Whether ``name`` is stored and rests on the input files that are there now."""
+        latest = load_sources(self.spark, self.base)
+        if latest.files() != self.sources.files():
+            self.sources = latest
+            self.current.clear()
+        return name in self.current
+
     def _new_path(self, name: str) -> str:
         v = self._versions.get(name, 0) + 1
         self._versions[name] = v
@@ -70,8 +79,11 @@ class SalesRun:
         The keep-first rows are stored first (with ``source_rank`` and
         ``ingest_seq``, before text nulling) because the dedupe audits need
         them; silver is a projection of that stored table, so the feeds are
-        scanned and deduplicated once.
+        scanned and deduplicated once. Summaries of an earlier silver are dropped
+        from the run, so they are built again when asked for.
         """
+        self.sources = load_sources(self.spark, self.base)
+        self.current.clear()
         self.store("kept", silver_plans.deduplicated(self.sources))
         silver = silver_plans.to_silver(self.stored("kept"))
         self.store("silver", silver_plans.silver_order(silver))
@@ -83,23 +95,23 @@ class SalesRun:
 
     def silver(self) -> DataFrame:
         """The stored silver table, built on first use."""
-        if "silver" not in self.current:
+        if not self.has("silver"):
             self.bronze_to_silver()
         return self.stored("silver", SILVER_SCHEMA)
 
     def kept(self) -> DataFrame:
         """Stored keep-first rows: one per order id, with ``source_rank`` and ``ingest_seq``."""
-        if "kept" not in self.current:
+        if not self.has("kept"):
             self.bronze_to_silver()
         return self.stored("kept")
 
     def feed_counters(self) -> DataFrame:
-        if "feed_counters" not in self.current:
+        if not self.has("feed_counters"):
             self.bronze_to_silver()
         return self.stored("feed_counters")
 
     def quality_report(self) -> DataFrame:
-        if "quality_report" not in self.current:
+        if not self.has("quality_report"):
             self.bronze_to_silver()
         return self.stored("quality_report")
 
@@ -115,7 +127,7 @@ class SalesRun:
         return self.spark.createDataFrame(rows, TABLE_ROWS_SCHEMA)
 
     def gold(self, name: str) -> DataFrame:
-        if f"gold_{name}" not in self.current:
+        if not self.has(f"gold_{name}"):
             self.silver_to_gold()
         return self.stored(f"gold_{name}")
 
@@ -134,12 +146,18 @@ class SalesRun:
         self.silver_to_gold()
         return self.publish()
 
+    def ensure_published(self) -> None:
+        """Publish unless this run's tables are current, or an earlier session has published them."""
+        if self.has("published"):
+            return
+        if not self.current and warehouse.is_published(self.spark, self.database) and not self._versions:
+            return
+        if not self.has(f"gold_{gold_plans.GOLD_TABLES[0]}"):
+            self.silver_to_gold()
+        self.publish()
+
     def published(self, name: str) -> DataFrame:
-        """A published table; publishes the current run first if nothing has been published yet."""
-        if "published" not in self.current:
-            if f"gold_{gold_plans.GOLD_TABLES[0]}" not in self.current:
-                self.silver_to_gold()
-            self.publish()
+        """A published table, whoever published it; nothing is built, and a missing one raises."""
         return warehouse.scan_published(self.spark, name, self.database)
 
 

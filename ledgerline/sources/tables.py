@@ -24,21 +24,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
-
-    A feed delivered as one unsplittable file (a single row group, one JSON
-    array) is read by one task, and every row-wise step after it runs in that
-    task too. Such a scan is redistributed round-robin over the default
-    parallelism before the cleaning steps; a scan of many files already has
-    at least that many splits and is left as it is, so no shuffle is added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 @dataclass(frozen=True)
 class SourceTables:
     """The raw inputs of one consolidation run, as lazy DataFrames."""
@@ -52,13 +37,18 @@ class SourceTables:
     def feed(self, spec) -> DataFrame:
         return self.feed_a if spec.rank == 1 else self.feed_b
 
+    def files(self) -> list[str]:
+        """All files that the inputs consisted of when they were loaded."""
+        tables = (self.feed_a, self.feed_b, self.department_map, self.region_map)
+        return sorted(f for table in tables for f in table.inputFiles())
+
 
 def load_sources(spark: SparkSession, base: str) -> SourceTables:
     from ledgerline.sources.feeds import FEED_A, FEED_B
 
     return SourceTables(
-        feed_a=spread(read_table(spark, base, FEED_A.table)),
-        feed_b=spread(read_table(spark, base, FEED_B.table)),
+        feed_a=read_table(spark, base, FEED_A.table),
+        feed_b=read_table(spark, base, FEED_B.table),
         department_map=read_table(spark, base, DEPARTMENT_MAP),
         region_map=read_table(spark, base, REGION_MAP),
         base=base,

@@ -71,6 +71,12 @@ def scan_published(spark: SparkSession, name: str, database: str = DEFAULT_DATAB
     return spark.table(f"{database}.{name}")
 
 
+def is_published(spark: SparkSession, database: str = DEFAULT_DATABASE) -> bool:
+    """Whether all seven tables can be read."""
+    return spark.catalog.databaseExists(database) and all(
+        spark.catalog.tableExists(f"{database}.{name}") for name in PUBLISHED_TABLES)
+
+
 def require_warehouse(spark: SparkSession, database: str = DEFAULT_DATABASE) -> None:
     """Fail before any report runs when the warehouse is missing."""
     if not spark.catalog.databaseExists(database):

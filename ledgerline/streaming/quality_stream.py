@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,7 +65,9 @@ class QualityStream:
         """(source, arrival_date, raw_rows, missing_quantity, bad_dates, replayed_rows) over the stream so far."""
         try:
             log = self.spark.read.parquet(f"{self.store}/lines")
-        except Exception:  # no batch has completed yet
+        except AnalysisException as error:  # no batch has completed yet
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             log = self.spark.createDataFrame([], LINE_SCHEMA)
         latest = log.groupBy("source", "ingest_seq").agg(
             F.max_by(F.struct("arrivals", "arrival_date", "missing_quantity", "bad_date"), "batch").alias("l"))

@@ -20,6 +20,7 @@ late rows update their own month and a displaced row stops counting.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,7 +48,9 @@ def _read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     """A batch-partitioned log folder read back with ``schema``; empty before the first batch."""
     try:
         df = spark.read.parquet(path)
-    except Exception:  # the folder does not exist before the first batch
+    except AnalysisException as error:  # the folder does not exist before the first batch
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
