@@ -7,6 +7,7 @@ one after the other, and a word's ids can be kept.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
@@ -59,7 +60,8 @@ class WordTokenizer:
 
 @lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for all tasks that a Python worker runs."""
+    """One tokenizer for all tasks that a Python worker runs, without threads of its own: a task has one core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordTokenizer(path)
 
 
