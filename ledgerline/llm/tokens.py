@@ -13,9 +13,12 @@ from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 KEPT_WORDS = 500_000
+#: Plain words that one call of the tokenizer takes together.
+WORDS_PER_CALL = 50
 #: Lower-case letters up to U+00FF, in UTF-8: they need no normalising, and stay together.
 PLAIN_WORD = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
 #: Such a word before ASCII punctuation, which the tokenizer splits off; an apostrophe may start an ending like 's.
@@ -33,7 +36,9 @@ class WordTokenizer:
         if self.whole.encode("a b", add_special_tokens=False).ids != self.whole.encode(" a\n b ", add_special_tokens=False).ids:
             raise ValueError(f"{path}: this tokenizer does not drop white space")
         self.plain = Tokenizer(Tokenizer.from_file(path).model)
-        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.stop = self.plain.encode(";", add_special_tokens=False).ids[0]
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -45,18 +50,27 @@ class WordTokenizer:
         if len(self.known) + len(seen) > KEPT_WORDS:
             self.known.clear()
         new = seen.difference(self.known)
-        ended = [(found[0], found[1], found[2]) for found in map(ENDED_WORD.fullmatch, new) if found]
+        ended = [found.group(0, 1, 2) for found in map(ENDED_WORD.fullmatch, new) if found]
         parts = new.difference(w for w, _, _ in ended).union(*(pair[1:] for pair in ended)).difference(self.known)
         plain = set(filter(PLAIN_WORD.fullmatch, parts))
-        self.learn(self.plain, list(plain))
-        self.learn(self.whole, list(parts - plain))
+        self.learn_plain(list(plain))
+        self.learn(list(parts - plain))
         self.known.update((w, self.known[word] + self.known[end]) for w, word, end in ended)
         return (b"".join(map(self.known.__getitem__, words)) for words in documents)
 
-    def learn(self, tokenizer: Tokenizer, words: list[bytes]) -> None:
-        found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+    def learn(self, words: list[bytes]) -> None:
+        found = self.whole.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
         self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(words, found))
 
+    def learn_plain(self, words: list[bytes]) -> None:
+        """Many words a call, with a semicolon after each: no letters ever give its id."""
+        groups = [words[k : k + WORDS_PER_CALL] for k in range(0, len(words), WORDS_PER_CALL)]
+        found = self.plain.encode_batch_fast([(b" ; ".join(g) + b" ;").decode() for g in groups], add_special_tokens=False)
+        for group, encoded in zip(groups, found):
+            ids = np.array(encoded.ids, dtype="<u4")
+            ends, raw = (4 * np.flatnonzero(ids == self.stop)).tolist(), ids.tobytes()
+            self.known.update((w, raw[start:end]) for w, start, end in zip(group, [0, *(e + 4 for e in ends)], ends))
+
 
 @lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
