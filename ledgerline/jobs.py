@@ -16,7 +16,7 @@ from ledgerline.operators import sketches
 from ledgerline.operators.classifier import suggest_unmapped_categories
 from ledgerline.operators.matching import match_products
 from ledgerline.operators.trend import category_revenue_trend_fit as fit_category_trends
-from ledgerline.plans import analytics, audits, gold, reports
+from ledgerline.plans import analytics, audits, gold, merchandising, reports
 from ledgerline.plans import silver as silver_plans
 from ledgerline.plans.runs import TABLE_ROWS_SCHEMA, sales_run
 from ledgerline.sources import exports, warehouse
@@ -233,6 +233,23 @@ def revenue_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     return analytics.revenue_reconciliation(run.silver(), {n: run.gold(n) for n in names})
 
 
+# -- merchandising ------------------------------------------------------------
+def company_price_gap(spark: SparkSession, base: str) -> DataFrame:
+    return merchandising.company_price_gap(_silver(spark, base))
+
+
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    run = sales_run(spark, base)
+    run.store("order_products", merchandising.order_products(silver_plans.stacked(load_sources(spark, base))))
+    return merchandising.products_bought_together(run.stored("order_products"))
+
+
+def product_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    run = sales_run(spark, base)
+    run.store("monthly_units", merchandising.monthly_units(run.silver()))
+    return merchandising.product_demand_forecast(run.stored("monthly_units"))
+
+
 # -- audits -------------------------------------------------------------------
 def late_arrival_profile(spark: SparkSession, base: str) -> DataFrame:
     return audits.late_arrival_profile(load_sources(spark, base))

@@ -503,6 +503,34 @@ FROM report_requests r JOIN (
 WHERE r.report = 'monthly'""")
 
 
+_SPLIT_NAMES = f"""
+named AS (SELECT source_company, unit_price_inr,
+  list_filter(regexp_split_to_array(lower(product_name), '[{_WS}]+'), lambda x: x <> '') AS words
+  FROM silver WHERE product_name IS NOT NULL AND unit_price_inr IS NOT NULL)"""
+
+COMPANY_PRICE_GAP_SQL = _PREFIX + "," + _SPLIT_NAMES + """
+SELECT item, brands_a, brands_b, avg_price_a, avg_price_b,
+  CASE WHEN avg_price_a <> 0 THEN (avg_price_b / avg_price_a - 1) * 100 END AS gap_pct FROM (
+  SELECT array_to_string(words[2:], ' ') AS item,
+    count(DISTINCT words[1]) FILTER (source_company = 'Company A') AS brands_a,
+    count(DISTINCT words[1]) FILTER (source_company = 'Company B') AS brands_b,
+    avg(unit_price_inr) FILTER (source_company = 'Company A') AS avg_price_a,
+    avg(unit_price_inr) FILTER (source_company = 'Company B') AS avg_price_b
+  FROM named WHERE len(words) > 1 GROUP BY 1)
+WHERE brands_a > 0 AND brands_b > 0"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = "WITH " + ",".join([_CLEAN_A, _CLEAN_B, _STACKED]) + f""",
+baskets AS (SELECT DISTINCT source_company AS c, order_id AS o, product_name AS p FROM stacked
+  WHERE NOT {_missing('order_id')} AND NOT {_missing('product_name')}),
+sold AS (SELECT c, p, count(*) AS n FROM baskets GROUP BY ALL),
+companies AS (SELECT c, count(DISTINCT o) AS n FROM baskets GROUP BY ALL),
+pairs AS (SELECT x.c, x.p AS a, y.p AS b, count(*) AS n FROM baskets x JOIN baskets y
+  ON x.c = y.c AND x.o = y.o AND x.p < y.p GROUP BY ALL)
+SELECT pairs.c AS source_company, a AS product_a, b AS product_b, pairs.n AS orders_together, sa.n AS orders_a,
+  sb.n AS orders_b, pairs.n * companies.n / (sa.n * sb.n) AS lift
+FROM pairs JOIN companies USING (c) JOIN sold sa ON sa.c = pairs.c AND sa.p = a JOIN sold sb ON sb.c = pairs.c AND sb.p = b"""
+
+
 def all_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query whose result the SQL states exactly."""
     out = {}
