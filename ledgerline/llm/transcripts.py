@@ -26,7 +26,7 @@ MARKER = r"(?i)^[\s#*>\[(]*(?:{})[\s*\])]*:[\s*]*"
 #: State 2r is the first line of a turn of role r, 2r + 1 a later line; the last state stands before a conversation.
 BEFORE = 2 * len(ROLES)
 LOOKS = 4 * 4 * 2
-PARTS_PER_BLOCK = 1_000
+PARTS_PER_BLOCK = 100
 
 Model = tuple[np.ndarray, np.ndarray]
 
@@ -103,6 +103,22 @@ def as_matrix(flat: list[float]) -> np.ndarray:
     return np.asarray(flat, dtype=float).reshape(BEFORE + 1, BEFORE)
 
 
+def joined_up(matrices: list[np.ndarray]) -> np.ndarray:
+    """The matrix of all parts together."""
+    total, *others = matrices
+    for matrix in others:
+        total = (total[:, :, None] + matrix[None, :BEFORE]).max(axis=1)
+    return total
+
+
+def each_way(chains: DataFrame, entry: Column, own: list[str], names: list[str]) -> DataFrame:
+    """A row for each of a chain's members: the chain's ``own`` columns, the member's ``names``, and its entry and end state."""
+    listed = chains.select(*own, "members", "ends", entry.alias("first"), F.posexplode("ends").alias("at", "end"))
+    member = F.get("members", F.col("at"))
+    before = F.coalesce(F.get("ends", F.col("at") - 1), F.col("first"))
+    return listed.select(*own, *[member[name].alias(name) for name in names], before.alias("entry"), "end")
+
+
 def turns(parts: DataFrame, model: Model) -> DataFrame:
     """(conversation, turn, role, text, rendered): the canonical turns of raw transcripts.
 
@@ -120,31 +136,29 @@ def turns(parts: DataFrame, model: Model) -> DataFrame:
     def states(looks: pd.Series, entry: pd.Series, end: pd.Series) -> pd.Series:
         return pd.Series([decode(*each, model) for each in zip(looks, entry, end)])
 
-    def combined(rows: pd.DataFrame) -> pd.DataFrame:
-        total, *others = map(as_matrix, rows.sort_values(["part", *LOCATOR])["matrix"])
-        for matrix in others:
-            total = (total[:, :, None] + matrix[None, :BEFORE]).max(axis=1)
-        return rows[["key", "block"]].head(1).assign(matrix=[total.ravel()])
+    @F.pandas_udf("array<double>")
+    def combined(matrices: pd.Series) -> pd.Series:
+        return matrices.map(lambda parts: joined_up([*map(as_matrix, parts)]).ravel())
 
-    def linked(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("block")
-        end = ends([*map(as_matrix, rows["matrix"])], BEFORE)
-        return rows[["key", "block"]].assign(entry=[BEFORE, *end[:-1]], end=end)
+    @F.pandas_udf("array<int>")
+    def part_ends(matrices: pd.Series, entry: pd.Series, end: pd.Series) -> pd.Series:
+        return pd.Series([ends([*map(as_matrix, each)], *way) for each, *way in zip(matrices, entry, end)])
 
-    def bounded(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["part", *LOCATOR])
-        entry = int(rows["entry"].iloc[0])
-        end = ends([*map(as_matrix, rows["matrix"])], entry, int(rows["end"].iloc[0]))
-        return rows[LOCATOR].assign(entry=[entry, *end[:-1]], end=end)
+    @F.pandas_udf("array<int>")
+    def block_ends(matrices: pd.Series) -> pd.Series:
+        return matrices.map(lambda blocks: ends([*map(as_matrix, blocks)], BEFORE))
 
     rows = located(parts, ["conversation", "part", "text"]).withColumns({
         "key": F.to_json(F.struct("conversation")), "part": F.coalesce(F.col("part").cast("long"), F.lit(-(2**62))),
         "lines": F.split(F.coalesce("text", F.lit("")), "\n")}).drop("text")
     rows = rows.withColumns({"block": F.floor(F.col("part") / PARTS_PER_BLOCK), "looks": F.transform("lines", look)})
     scored = store(rows.select("key", "block", "part", *LOCATOR, reduced("looks").alias("matrix")), "transcript-scores")
-    blocks = scored.groupBy("key", "block").applyInPandas(combined, "key string, block long, matrix array<double>")
-    borders = blocks.groupBy("key").applyInPandas(linked, "key string, block long, entry int, end int")
-    inner = scored.join(borders, ["key", "block"]).groupBy("key", "block").applyInPandas(bounded, "at_file long, at_row long, entry int, end int")
+    in_order = lambda *names: F.array_sort(F.collect_list(F.struct(*names))).alias("members")
+    blocks = scored.groupBy("key", "block").agg(in_order("part", *LOCATOR, "matrix"))
+    chains = blocks.select("key", "block", combined("members.matrix").alias("matrix")).groupBy("key").agg(in_order("block", "matrix"))
+    borders = each_way(chains.withColumn("ends", block_ends("members.matrix")), F.lit(BEFORE), ["key"], ["block"])
+    ways = blocks.join(borders, ["key", "block"]).withColumn("ends", part_ends("members.matrix", "entry", "end"))
+    inner = each_way(ways, F.col("entry"), [], LOCATOR)
     decoded = store(rows.join(inner, LOCATOR).withColumn("states", states("looks", "entry", "end")).drop("looks", "entry", "end"), "transcript-states")
 
     begins = F.size(F.filter("states", lambda s: s % 2 == 0))
