@@ -3,7 +3,8 @@
 All runs of two words of every text are joined with the same runs of short license notices. A notice
 that stands in a text gives matches with the same offset between text and notice, so matches are
 counted per offset, the diagonal. Words put in or left out shift the offset, so neighbouring diagonals
-are merged. A merged span is accepted if it holds enough of the notice's runs in little more room.
+are merged. A merged span is accepted if it holds enough of the notice's runs in little more room, and
+word for word those that tell the license from others.
 """
 
 from __future__ import annotations
@@ -27,34 +28,53 @@ LEAST_WORDS = 12
 
 #: Phrases that name a license by themselves.
 PHRASES = [("mit", "MIT License"), ("apache", "Apache License"), ("gpl", "General Public License")]
-#: Opening or defining sentences of public licenses and the usual lines that grant them.
+#: Opening or defining sentences of public licenses and the usual lines that grant them. Licenses borrow each
+#: other's sentences, so the words in brackets, which tell them apart, must stand word for word.
 NOTICES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("gpl", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("apache", "Licensed under the [Apache License], Version 2.0 (the License); you may not use this file except in compliance with the License"),
+    ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.[apache.org/licenses]"),
+    ("gpl", "This program is free software; you can redistribute it and/or modify it under the terms of the [GNU General Public License]"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
+    ("mpl", "This Source Code Form is subject to the terms of the [Mozilla Public License]"),
+    ("mpl", "The contents of this file are subject to the [Mozilla Public License] Version 1.1 (the License); you may not use this file except in compliance with the License"),
+    ("cddl", "The contents of this file are subject to the terms of the [Common Development and Distribution License]"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
-    ("cc-by", "Licensed under CC BY 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
 ]
 
+#: The Creative Commons licenses by the names that their versions bear.
+CREATIVE_COMMONS = {
+    "by": ["Attribution"],
+    "by-sa": ["Attribution-ShareAlike", "Attribution-Share Alike"],
+    "by-nc": ["Attribution-NonCommercial", "Attribution-Non-Commercial"],
+    "by-nd": ["Attribution-NoDerivatives", "Attribution-NoDerivs", "Attribution-No Derivative Works"],
+    "by-nc-sa": ["Attribution-NonCommercial-ShareAlike", "Attribution-Non-Commercial-Share Alike"],
+    "by-nc-nd": ["Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs", "Attribution-Non-Commercial-No Derivative Works"],
+}
+#: One name begins another, so each is sought with the word that ends it.
+for kind, names in CREATIVE_COMMONS.items():
+    NOTICES += [(f"cc-{kind}", f"{start}{kind} {version}") for start in ("CC ", "creativecommons.org/licenses/") for version in "1234"]
+    NOTICES += [(f"cc-{kind}", f"Creative Commons {name} {end}") for name in names for end in [*"1234", "International", "License", "Licence"]]
+
 
 def license_words(text: Column) -> Column:
     return words(F.translate(text, UPPER, LOWER), GAP)
 
 
 def template_runs(spark: SparkSession, phrases: list[tuple[str, str]], notices: list[tuple[str, str]]) -> DataFrame:
-    """(notice, label, naming, exact, runs, at, one, two): every run of two words of every phrase and notice."""
+    """(notice, label, naming, exact, runs, keys, at, key, one, two): every run of two words of every phrase and notice.
+
+    ``key`` marks the runs in brackets, ``keys`` is their number.
+    """
     rows = []
     for number, (label, text) in enumerate([*phrases, *notices]):
-        own = re.split(GAP, text.lower().strip(" ."))
-        rows += [(number, label, number < len(phrases), len(own) < LEAST_WORDS, len(own) - 1, at, *pair) for at, pair in enumerate(zip(own, own[1:]))]
-    return spark.createDataFrame(rows, "notice int, label string, naming boolean, exact boolean, runs int, at int, one string, two string")
+        parts = [(word, place % 2 == 1) for place, part in enumerate(re.split(r"[\[\]]", text.lower())) for word in re.split(GAP, part) if word]
+        pairs = [(one_key and two_key, one, two) for (one, one_key), (two, two_key) in zip(parts, parts[1:])]
+        whole = (number, label, number < len(phrases), len(parts) < LEAST_WORDS, len(pairs), sum(key for key, *_ in pairs))
+        rows += [(*whole, at, *pair) for at, pair in enumerate(pairs)]
+    return spark.createDataFrame(
+        rows, "notice int, label string, naming boolean, exact boolean, runs int, keys int, at int, key boolean, one string, two string")
 
 
 def find_notices(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
@@ -68,9 +88,9 @@ def find_notices(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, noti
     pairs = texts.select(*LOCATOR, "words", F.posexplode("words").alias("place", "word"))
     pairs = pairs.withColumn("next", F.get("words", F.col("place") + 1)).drop("words")
     hits = pairs.join(templates, (F.xxhash64("word", "next") == F.col("pair")) & (F.col("word") == F.col("one")) & (F.col("next") == F.col("two")))
-    span = [*LOCATOR, "notice", "label", "naming", "exact", "runs"]
+    span = [*LOCATOR, "notice", "label", "naming", "exact", "runs", "keys"]
     diagonals = hits.groupBy(*span, (F.col("place") - F.col("at")).alias("diagonal")).agg(
-        F.count(F.lit(1)).alias("votes"), F.collect_set("at").alias("held"), F.min("place").alias("first_word"), (F.max("place") + 1).alias("last_word"))
+        F.count(F.lit(1)).alias("votes"), F.count_if("key").alias("held_keys"), F.collect_set("at").alias("held"), F.min("place").alias("first_word"), (F.max("place") + 1).alias("last_word"))
     diagonals = diagonals.where(~F.col("exact") | (F.col("votes") == F.col("runs")))
 
     order = Window.partitionBy(*LOCATOR, "notice").orderBy("diagonal")
@@ -78,9 +98,10 @@ def find_notices(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, noti
     numbered = diagonals.withColumn("apart", apart.cast("int")).withColumn("cluster", F.sum("apart").over(order))
     covered = F.size(F.array_distinct(F.flatten(F.collect_list("held")))) / F.col("runs")
     merged = numbered.groupBy(*span, "cluster").agg(
-        covered.alias("covered"), F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"))
+        covered.alias("covered"), F.max("held_keys").alias("held_keys"), F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"))
     close = F.col("last_word") - F.col("first_word") <= F.col("runs") / LEAST_COVERED + NEIGHBOURS
-    return merged.where((F.col("covered") >= LEAST_COVERED) & close).drop("notice", "exact", "runs", "cluster")
+    named = F.col("held_keys") == F.col("keys")
+    return merged.where((F.col("covered") >= LEAST_COVERED) & close & named).drop("notice", "exact", "runs", "keys", "held_keys", "cluster")
 
 
 def scan(docs: DataFrame) -> DataFrame:

@@ -126,6 +126,21 @@ def test_license_phrases_and_altered_notice(spark, odd, none):
     assert licenses.scan(odd).count() == 10 and licenses.scan(none).count() == 0
 
 
+@pytest.mark.parametrize("label, text", [
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License"),
+    ("cc-by-nc-nd", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
+    ("mpl", 'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file '
+            "except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/"),
+    ("cddl", "The contents of this file are subject to the terms of the Common Development and Distribution License (the License). You may not "
+             "use this file except in compliance with the License. You can obtain a copy of the License at http://example.org"),
+    ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+])
+def test_licenses_that_share_sentences_are_told_apart(spark, label, text):
+    assert licenses.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().labels == label
+
+
 def test_toxicity_on_held_out_documents(spark, data_root, odd):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     known = docs.join(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"), "doc_id").withColumnRenamed("toxic", "label")
