@@ -28,7 +28,7 @@ LEAST_WORDS = 12
 
 #: Phrases that name a license by themselves.
 PHRASES = [("mit", "MIT License"), ("apache", "Apache License"), ("gpl", "General Public License")]
-#: Opening or defining sentences of public licenses and the usual lines that grant them. Licenses borrow each
+#: Sentences of public licenses, from their openings and from further on, and the usual lines that grant or reserve rights. Licenses borrow each
 #: other's sentences, so the words in brackets, which tell them apart, must stand word for word.
 NOTICES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
@@ -41,6 +41,31 @@ NOTICES = [
     ("mpl", "The contents of this file are subject to the [Mozilla Public License] Version 1.1 (the License); you may not use this file except in compliance with the License"),
     ("cddl", "The contents of this file are subject to the terms of the [Common Development and Distribution License]"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("mit", "to [deal in the Software] without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense"),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"),
+    ("mit", "In no event shall the [authors or copyright holders be liable] for any claim, damages or other liability, whether in an action of contract, tort or otherwise"),
+    ("apache", "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of"),
+    ("apache", "Unless required by applicable law or [agreed to in writing, software distributed under the License] is distributed on an AS IS basis"),
+    ("gpl", "You may copy and distribute verbatim copies of the [Program's source code] as you receive it, in any medium"),
+    ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer"),
+    ("bsd", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation"),
+    ("bsd", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("isc", "provided that the above [copyright notice and this permission notice appear in all copies]"),
+    ("mpl", "If a [copy of the MPL] was not distributed with this file, You can obtain one at"),
+    ("mpl", "All distribution of Covered Software in Source Code Form, including any Modifications that You create or to which You contribute, must be under the terms of this License"),
+    ("unlicense", "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary"),
+    ("epl", "This program and the accompanying materials are made available under the terms of the [Eclipse Public License]"),
+    ("epl", "Eclipse Public License"),
+    ("boost", "Boost Software License"),
+    ("boost", "Permission is hereby granted, free of charge, to any [person or organization] obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("zlib", "This software is provided as-is, without any express or implied warranty. In no event will the authors be held liable for any damages"),
+    ("zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely"),
+    ("cc0", "CC0 1.0"),
+    ("cc0", "creativecommons.org/publicdomain/zero"),
+    ("cc0", "has waived all copyright and related or neighboring rights to"),
+    ("cc0", "the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("cc0", "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders all of Affirmer's Copyright and Related Rights"),
+    ("all-rights-reserved", "All rights reserved"),
 ]
 
 #: The Creative Commons licenses by the names that their versions bear.

@@ -136,6 +136,13 @@ def test_license_phrases_and_altered_notice(spark, odd, none):
     ("cddl", "The contents of this file are subject to the terms of the Common Development and Distribution License (the License). You may not "
              "use this file except in compliance with the License. You can obtain a copy of the License at http://example.org"),
     ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("all-rights-reserved", "Copyright 2020 Example Press. All rights reserved."),
+    ("cc-by-nd", "Shared under CC BY-ND 4.0"),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0"),
+    ("boost", "Distributed under the Boost Software License, Version 1.0."),
+    ("zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely"),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
 ])
 def test_licenses_that_share_sentences_are_told_apart(spark, label, text):
     assert licenses.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().labels == label
