@@ -2,8 +2,8 @@
 
 Every document is measured; for each language and source, mergeable quantile sketches of the
 measures say what is usual there. A document far outside of what is usual for its group is rejected.
-Sketches of small groups are merged with those of the whole language, or of the whole corpus, so a
-threshold always rests on many documents; a new batch's sketches can be merged with stored ones.
+What is usual in the whole language, and in the whole corpus, counts too, the less the more documents
+a group has; a new batch's sketches can be merged with stored ones.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from ledgerline.llm.rows import store
 WINDOW = 3
 SYMBOLS = r"[#*$%&|<>]"
 GROUP = ["lang", "source"]
-LEAST_DOCUMENTS = 200
+#: A group of so many documents counts as much as the wider group around it. Its weight falls with the square of
+#: its size, as the quartiles of a few documents may all come from faulty ones.
+EVEN_DOCUMENTS = 50
 #: How many times the usual spread a measure may lie outside the middle half of its group.
 REACH = 3.0
 #: Measures that are judged, with the least spread assumed: where documents hardly differ, small deviations are no fault.
@@ -82,15 +84,24 @@ def thresholds(sketched: DataFrame) -> DataFrame:
     level = lambda frame, name: frame.select(*[c for c in GROUP if c in frame.columns], F.struct("documents", *MEASURES).alias(name))
     own, language, corpus = level(sketched, "own"), level(merged(["lang"]), "language"), level(merged([]), "corpus")
     both = own.join(language.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of"))).drop("of").join(F.broadcast(corpus))
-    enough = lambda name: F.col(f"{name}.documents") >= LEAST_DOCUMENTS
-    used = both.select(*GROUP, F.when(enough("own"), F.col("own")).when(enough("language"), F.col("language")).otherwise(F.col("corpus")).alias("used"))
+
+    def usual(name: str, quantile: float) -> Column:
+        at = lambda group: F.kll_sketch_get_quantile_double(f"{group}.{name}", F.lit(quantile))
+        value = at("corpus")
+        for group in ("language", "own"):
+            squared = F.col(f"{group}.documents").cast("double") ** 2
+            weight = squared / (squared + EVEN_DOCUMENTS**2)
+            value = weight * at(group) + (1 - weight) * value
+        return value
+
+    quartiles = both.select(*GROUP, *[usual(name, q).alias(f"{end}_{name}") for name in MEASURES for end, q in (("low", 0.25), ("high", 0.75))])
 
     def limits(name: str, least: float) -> list[Column]:
-        low, high = (F.kll_sketch_get_quantile_double(f"used.{name}", F.lit(q)) for q in (0.25, 0.75))
+        low, high = F.col(f"low_{name}"), F.col(f"high_{name}")
         reach = REACH * F.greatest(high - low, F.lit(least))
         return [(low - reach).alias(f"least_{name}"), (high + reach).alias(f"most_{name}")]
 
-    return used.select(*GROUP, *[limit for name, least in MEASURES.items() for limit in limits(name, least)])
+    return quartiles.select(*GROUP, *[limit for name, least in MEASURES.items() for limit in limits(name, least)])
 
 
 def judge(docs: DataFrame) -> DataFrame:

@@ -117,6 +117,14 @@ def test_quality_counts_repeats(spark, odd, none):
     assert quality.judge(odd).count() == 10 and quality.judge(none).count() == 0
 
 
+def test_a_small_source_is_judged_by_its_own_style(spark):
+    plain = lambda i: " ".join(f"word{i:03}x{k}" for k in range(60))
+    texts = [(plain(i), "en", "prose") for i in range(400)] + [(plain(i) + " #" * 2 + "<>" * 25, "en", "code") for i in range(100)]
+    texts += [(plain(400) + "#" * 400, "en", "prose")]
+    kept = Counter((r.source, r.kept) for r in quality.judge(spark.createDataFrame(texts, "text string, lang string, source string")).collect())
+    assert kept == {("prose", True): 400, ("prose", False): 1, ("code", True): 100}
+
+
 def test_license_phrases_and_altered_notice(spark, odd, none):
     notice = "redistribution and use in source and binary forms with or VERY without modification are permitted provided that the following conditions are met"
     texts = [(1, "MIT license, mit License; the General  Public-License"), (2, notice), (3, "Licensed under CC BY-NC 4.0."), (4, None)]
