@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame, functions as F
 from ledgerline.llm.rows import store
 
 GRAM_SIZES = (4, 5, 6, 7, 8)
-HASH_BITS = 22
+#: Before its whole hash is sought among the features, an n-gram must pass a table of these leading bits.
+TABLE_BITS = 22
+#: N-grams of so many places in texts are counted together in memory.
+MOST_HELD = 4_000_000
 #: Examples that the classifier is fitted on at most, on average; of more, a random part is taken.
 MOST_EXAMPLES = 20_000
 MOST_FEATURES = 8_000
@@ -28,7 +31,7 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def gram_hashes(text: str | None) -> Iterator[np.ndarray]:
-    """For each gram size, the hash in ``HASH_BITS`` bits of the n-gram at each place; other than letters and digits is a gap."""
+    """For each gram size, the 64-bit hash of the n-gram at each place; other than letters and digits is a gap."""
     cleaned = "".join(c if c.isalnum() else " " for c in text.lower()) if text and not text.isascii() else (text or "").lower()
     codes = np.frombuffer(f" {cleaned} ".encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
     if not text or text.isascii():
@@ -40,42 +43,63 @@ def gram_hashes(text: str | None) -> Iterator[np.ndarray]:
             return
         rolled = rolled[:-1] * np.uint64(0x100000001B3) + codes[size - 1 :]
         if size in GRAM_SIZES:
-            yield ((rolled ^ (rolled >> np.uint64(29))) * FACTOR + np.uint64(size)) >> np.uint64(64 - HASH_BITS)
+            yield (rolled ^ (rolled >> np.uint64(29))) * FACTOR + np.uint64(size)
 
 
-def count_features(examples: DataFrame, wanted: np.ndarray, least: float) -> pd.Series:
-    """In how many examples each wanted feature occurs, for those that occur in ``least`` at least."""
+def count_features(examples: DataFrame, least: float, wanted: np.ndarray | None = None) -> pd.Series:
+    """In how many examples each n-gram occurs, by hash, for those that occur in ``least`` at least; of ``wanted`` ones only, if given."""
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = np.zeros(1 << HASH_BITS, dtype=np.int32)
-        for batch in batches:
-            for text in batch["text"]:
-                held = [np.unique(grams) for grams in gram_hashes(text)]
-                if held:
-                    found[np.unique(np.concatenate(held)).astype(np.int64)] += 1
-        used = np.flatnonzero(found * wanted)
-        yield pd.DataFrame({"feature": used, "examples": found[used]})
-
-    counted = examples.select("text").mapInPandas(counts, "feature int, examples long")
-    total = counted.groupBy("feature").agg(F.sum("examples").alias("examples")).where(F.col("examples") >= least)
-    return total.toPandas().set_index("feature")["examples"]
-
-
-def held_features(examples: DataFrame, table: np.ndarray) -> pd.DataFrame:
-    """(label, features) of all examples; features are places in the model's list, given by ``table``."""
+        table, held, size = None if wanted is None else leading_bits(wanted), [], 0
+        for text in (text for batch in batches for text in batch["text"]):
+            if wanted is None:
+                grams = list(gram_hashes(text))
+                held.append(np.unique(np.concatenate(grams)) if grams else np.empty(0, np.uint64))
+            else:
+                held.append(wanted[present(text, wanted, table)])
+            size += len(held[-1])
+            if size > MOST_HELD:
+                yield counted(held)
+                held, size = [], 0
+        if held:
+            yield counted(held)
+
+    def counted(held: list[np.ndarray]) -> pd.DataFrame:
+        found, times = np.unique(np.concatenate(held), return_counts=True)
+        return pd.DataFrame({"feature": found.view(np.int64), "examples": times})
+
+    partial = examples.select("text").mapInPandas(counts, "feature long, examples long")
+    total = partial.groupBy("feature").agg(F.sum("examples").alias("examples")).where(F.col("examples") >= least).toPandas()
+    return pd.Series(total["examples"].to_numpy(np.int64), index=total["feature"].to_numpy(np.int64).view(np.uint64)).sort_index()
+
+
+def held_features(examples: DataFrame, features: np.ndarray) -> pd.DataFrame:
+    """(label, features) of all examples; features are places in the sorted hashes ``features``."""
 
     @F.pandas_udf("binary")
     def chosen(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: present(text, table).tobytes())
+        table = leading_bits(features)
+        return texts.map(lambda text: present(text, features, table).tobytes())
 
     held = examples.select("label", chosen("text").alias("features")).toPandas()
     return held.assign(features=held["features"].map(lambda content: np.frombuffer(content, np.int32)))
 
 
-def present(text: str | None, table: np.ndarray) -> np.ndarray:
-    """The model's features that a text holds, each once."""
-    held = [places[places >= 0] for places in (table[grams.astype(np.int64)] for grams in gram_hashes(text))]
-    return np.unique(np.concatenate(held)) if held else np.empty(0, np.int32)
+def leading_bits(features: np.ndarray) -> np.ndarray:
+    """For all values of a hash's leading bits, whether a feature has them."""
+    table = np.zeros(1 << TABLE_BITS, dtype=bool)
+    table[(features >> np.uint64(64 - TABLE_BITS)).astype(np.int64)] = True
+    return table
+
+
+def present(text: str | None, features: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The features that a text holds, each once, as places in the sorted hashes ``features``; ``table`` has their leading bits."""
+    likely = [grams[table[(grams >> np.uint64(64 - TABLE_BITS)).astype(np.int64)]] for grams in gram_hashes(text)]
+    if not likely or not len(features):
+        return np.empty(0, np.int32)
+    found = np.unique(np.concatenate(likely))
+    at = np.minimum(np.searchsorted(features, found), len(features) - 1)
+    return at[features[at] == found].astype(np.int32)
 
 
 def fit_logistic(features: list[np.ndarray], labels: np.ndarray, ratio: np.ndarray, steps: int = 200, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
@@ -106,7 +130,7 @@ def bounded_sample(labels: DataFrame, key: str, most: int = MOST_EXAMPLES) -> Da
 
 
 def train(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
-    """A model from ``examples`` (text, label 0 or 1): a table from hash to feature, the weights, the bias.
+    """A model from ``examples`` (text, label 0 or 1): the sorted hashes of its features, their weights, the bias.
 
     ``examples`` has a bounded number of rows, see ``bounded_sample``. Equal texts count once, as toxic if
     any of them is; rows without a label don't count. Without examples of both classes every text gets
@@ -116,19 +140,17 @@ def train(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     sample = store(labelled, "examples")
     classes = dict(sample.groupBy("label").count().collect())
     toxic, clean = classes.get(1, 0), classes.get(0, 0)
-    by_class = [count_features(sample.where("label = 1"), np.ones(1 << HASH_BITS, dtype=bool), max(3, LEAST_SHARE * toxic))]
-    wanted = np.zeros(1 << HASH_BITS, dtype=bool)
-    wanted[by_class[0].index.to_numpy(np.int64)] = True
-    by_class.append(count_features(sample.where("label = 0"), wanted, 1).reindex(by_class[0].index, fill_value=0))
+    by_class = [count_features(sample.where("label = 1"), max(3, LEAST_SHARE * toxic))]
+    wanted = by_class[0].index.to_numpy(np.uint64)
+    by_class.append(count_features(sample.where("label = 0"), 1, wanted).reindex(by_class[0].index, fill_value=0))
     often, seldom = (by_class[0] + 0.5) / (toxic + 1), (by_class[1] + 0.5) / (clean + 1)
     ratio = np.log(often / seldom)
     strength = (ratio.abs() * np.sqrt(often + seldom))[ratio.abs() >= LEAST_RATIO].sort_index()
-    ratio = ratio[strength.sort_values(ascending=False, kind="stable").index[:MOST_FEATURES]]
-    table = np.full(1 << HASH_BITS, -1, dtype=np.int32)
-    table[ratio.index.to_numpy(np.int64)] = np.arange(len(ratio))
-    held = held_features(sample, table)
+    ratio = ratio[strength.sort_values(ascending=False, kind="stable").index[:MOST_FEATURES]].sort_index()
+    features = ratio.index.to_numpy(np.uint64)
+    held = held_features(sample, features)
     weight, bias = fit_logistic(held["features"].tolist(), held["label"].to_numpy(float), ratio.to_numpy(float))
-    return table, weight, bias
+    return features, weight, bias
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], name: str = "score") -> DataFrame:
@@ -137,8 +159,9 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], name: st
 
     @F.pandas_udf("double")
     def scores(texts: pd.Series) -> pd.Series:
-        table, weight, bias = sent.value
-        raw = np.array([bias + weight[present(text, table)].sum() for text in texts])
+        features, weight, bias = sent.value
+        table = leading_bits(features)
+        raw = np.array([bias + weight[present(text, features, table)].sum() for text in texts])
         return pd.Series(1 / (1 + np.exp(-np.clip(raw, -30, 30))), dtype=float)
 
     return docs.withColumn(name, scores("text"))

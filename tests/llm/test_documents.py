@@ -164,3 +164,12 @@ def test_toxicity_on_held_out_documents(spark, data_root, odd):
     right = toxicity.score(known.where(held), model).select((F.col("score") >= 0.5).cast("int").alias("said"), "label").toPandas()
     assert (right.said == right.label).mean() > 0.97 and right[right.label == 1].said.mean() > 0.8
     assert all(0 <= r.score <= 1 for r in toxicity.score(odd, model).collect())
+
+
+def test_long_clean_texts_hold_no_toxic_features_by_chance(spark):
+    # Made-up texts; the long one shares no run of four characters with the examples.
+    examples = [(f"you zorgling muppet {i}, gruntleworm and snivelwart", 1) for i in range(30)] + [(f"a calm day at the lake {i}", 0) for i in range(30)]
+    model = toxicity.train(spark.createDataFrame(examples, "text string, label int"))
+    long = "".join(np.random.default_rng(1).choice(list("bcdfhjkpqx"), 400_000))
+    scores = [r.score for r in toxicity.score(spark.createDataFrame([("",), (long,), (examples[0][0],)], "text string"), model).collect()]
+    assert scores[0] == scores[1] < scores[2] and scores[2] > 0.5
