@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ledgerline.llm import exact_dedup, licenses, mixing, packing, quality, sharding, simhash, toxicity
+from ledgerline.llm import (
+    exact_dedup, licenses, mixing, packing, quality, ranked_search, secret_scan, sharding, simhash, toxicity, whitening,
+)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -73,3 +75,25 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and notices in every document."""
     return licenses.scan(read(spark, folder, "documents"))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for each benchmark item, to find test questions that the corpus holds."""
+    found = ranked_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"), best=10)
+    return found.select("item_id", "rank", "doc_id", "score")
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's place on the eight strongest principal components, in standard deviations."""
+    found = whitening.whiten(read(spark, folder, "embeddings"), components=8)
+    return found.select("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
+def list_secrets(docs: DataFrame, network: secret_scan.Network) -> DataFrame:
+    """Per document, how many credentials of each fixed kind it holds, a digest of where, and the list of all found."""
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    fixed = F.filter("spans", lambda s: s["kind"] != secret_scan.LEARNT)
+    return secret_scan.scan(docs, network).select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in secret_scan.PATTERNS],
+        F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
