@@ -81,10 +81,10 @@ def away_from(vector: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
     return vector
 
 
-def bidiagonalise(rows: CentredRows, wanted: int, known: list[np.ndarray], seed: int) -> tuple[np.ndarray, np.ndarray, bool]:
+def bidiagonalise(rows: CentredRows, wanted: int, known: list[np.ndarray], largest: float, seed: int) -> tuple[np.ndarray, np.ndarray, bool]:
     """The ``wanted`` largest singular values of X, their right vectors, and whether nothing can have been missed.
 
-    Only directions orthogonal to ``known`` are searched.
+    Only directions orthogonal to ``known``, the largest of which has the singular value ``largest``, are searched.
     """
     room = rows.width - len(known)
     start = away_from(np.random.default_rng(seed).standard_normal(rows.width), known)
@@ -92,7 +92,6 @@ def bidiagonalise(rows: CentredRows, wanted: int, known: list[np.ndarray], seed:
     # For each left vector u: the short c with u = X c, and Xᵀ u.
     short: list[np.ndarray] = []
     turned: list[np.ndarray] = []
-    largest = 0.0
     for k in range(room):
         c = right[k] - (upper[k - 1, k] * short[k - 1] if k else 0)
         length, back = rows.both_products(c)
@@ -136,7 +135,7 @@ def principal_components(rows: CentredRows, wanted: int) -> tuple[np.ndarray, np
     """
     values, vectors, seed, done = np.zeros(0), np.zeros((0, rows.width)), 0, False
     while not done and len(vectors) < rows.width:
-        more, directions, complete = bidiagonalise(rows, 1 if len(values) >= wanted else wanted, list(vectors), seed)
+        more, directions, complete = bidiagonalise(rows, 1 if len(values) >= wanted else wanted, list(vectors), max(values, default=0.0), seed)
         smaller = len(values) >= wanted and len(more) > 0 and more[0] <= values[wanted - 1]
         done = complete and not seed or not len(more) or smaller
         order = np.argsort(-np.append(values, more), kind="stable")
