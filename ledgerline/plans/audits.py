@@ -132,7 +132,8 @@ def conflicting_resends(sources: SourceTables) -> DataFrame:
     parts = []
     for spec in FEEDS:
         oid, name, qty = (F.col(spec.raw(k)) for k in ("order_id", "product_name", "quantity"))
-        lines = distinct_lines(sources.feed(spec)).where(oid.isNotNull() & name.isNotNull()).select(
+        lines = distinct_lines(sources.feed(spec)).where(
+            ~_delivered_missing(oid, spec) & ~_delivered_missing(name, spec)).select(
             oid.alias("order_id"), name.alias("product_name"), qty.alias("quantity"), "ingest_seq", "received_at")
         g = lines.groupBy("order_id", "product_name").agg(
             F.count(F.lit(1)).alias("versions"),

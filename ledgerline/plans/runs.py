@@ -9,8 +9,9 @@ reading the previous stage's stored output rather than re-deriving it:
 
 Every write goes to a new version folder inside the run folder, so replacing
 a table never rewrites files that a published table or a running reader
-still points at. Input files are listed anew at every build, and stored tables
-are rebuilt once files have come or gone. Runs are memoized per Spark application and data folder;
+still points at. Stored tables rest on the input as it was: once a file is
+added, removed or replaced, they are built anew when next asked for. Runs are
+memoized per Spark application and data folder;
 ``sales_run`` returns the same run for repeated calls.
 """
 
@@ -23,9 +24,11 @@ from pyspark.sql import types as T
 
 from ledgerline.plans import gold as gold_plans
 from ledgerline.plans import silver as silver_plans
-from ledgerline.sources import warehouse
-from ledgerline.sources.feeds import SILVER_SCHEMA
-from ledgerline.sources.tables import SourceTables, load_sources
+from ledgerline.sources import feed_files, warehouse
+from ledgerline.sources.feeds import FEED_A, FEED_B, SILVER_SCHEMA
+from ledgerline.sources.tables import (
+    DEPARTMENT_MAP, INPUT_TABLES, REGION_MAP, SourceTables, fingerprint, load_sources, read_table, table_path,
+)
 from ledgerline.sources.workspace import Workspace, session_workspace
 
 TABLE_ROWS_SCHEMA = T.StructType([
@@ -37,22 +40,44 @@ _RUNS: dict[tuple[str, str], "SalesRun"] = {}
 
 
 class SalesRun:
+    """A run over the stored feed tables of a data folder; the feeds are first read when something is built."""
+
     def __init__(self, spark: SparkSession, base: str, workspace: Workspace):
         self.spark = spark
         self.base = base
         self.ws = workspace
-        self.folder = workspace.path("runs", hashlib.sha1(base.encode()).hexdigest()[:12])
-        self.sources: SourceTables = load_sources(spark, base)
-        self.database = f"{warehouse.DEFAULT_DATABASE}_{hashlib.sha1(base.encode()).hexdigest()[:8]}"
+        key = hashlib.sha1(base.encode()).hexdigest()
+        self.folder = workspace.path("runs", key[:12])
+        self.database = f"{warehouse.DEFAULT_DATABASE}_{key[:8]}"
         self._versions: dict[str, int] = {}
+        self._sources: SourceTables | None = None
+        self._seen: tuple | None = None
         self.current: dict[str, str] = {}
 
-    def has(self, name: str) -> bool:
-        """Whether ``name`` is stored and rests on the input files that are there now."""
-        latest = load_sources(self.spark, self.base)
-        if latest.files() != self.sources.files():
-            self.sources = latest
+    def input_paths(self) -> list[str]:
+        return [table_path(self.base, name) for name in INPUT_TABLES]
+
+    def load(self) -> SourceTables:
+        return load_sources(self.spark, self.base)
+
+    def renew(self) -> None:
+        """Forget all that rests on earlier input once a file was added, removed or replaced."""
+        seen = fingerprint(self.spark, self.input_paths())
+        if seen != self._seen:
+            self._seen, self._sources = seen, None
             self.current.clear()
+
+    @property
+    def sources(self) -> SourceTables:
+        """The input as it is now."""
+        self.renew()
+        if self._sources is None:
+            self._sources = self.load()
+        return self._sources
+
+    def has(self, name: str) -> bool:
+        """Whether ``name`` is stored and rests on the input that is there now."""
+        self.renew()
         return name in self.current
 
     def _new_path(self, name: str) -> str:
@@ -82,13 +107,14 @@ class SalesRun:
         scanned and deduplicated once. Summaries of an earlier silver are dropped
         from the run, so they are built again when asked for.
         """
-        self.sources = load_sources(self.spark, self.base)
+        self._sources = None
         self.current.clear()
-        self.store("kept", silver_plans.deduplicated(self.sources))
+        sources = self.sources
+        self.store("kept", silver_plans.deduplicated(sources))
         silver = silver_plans.to_silver(self.stored("kept"))
         self.store("silver", silver_plans.silver_order(silver))
         stored = self.stored("silver", SILVER_SCHEMA)
-        counters = silver_plans.feed_counters(self.sources)
+        counters = silver_plans.feed_counters(sources)
         self.store("feed_counters", counters)
         self.store("quality_report", silver_plans.quality_report(self.stored("feed_counters"), stored))
         return stored
@@ -161,6 +187,37 @@ class SalesRun:
         return warehouse.scan_published(self.spark, name, self.database)
 
 
+class DeliveredRun(SalesRun):
+    """A run over files as delivered: CSV from company A, JSON from company B, and a folder with the stored vocabulary maps.
+
+    The files are stored as tables first, so they are parsed once. ``in_file_order`` is for files without
+    ``ingest_seq``: keep-first then follows file name and position. JSON that can't be read is stored as
+    ``malformed`` (file, text) and costs no other record.
+    """
+
+    def __init__(self, spark: SparkSession, feed_a: str, feed_b: str, maps: str, in_file_order: bool = True):
+        super().__init__(spark, "\n".join([feed_a, feed_b, maps]), session_workspace(spark))
+        self.feed_a, self.feed_b, self.maps, self.in_file_order = feed_a, feed_b, maps, in_file_order
+
+    def input_paths(self) -> list[str]:
+        return [self.feed_a, self.feed_b, *(table_path(self.maps, name) for name in (DEPARTMENT_MAP, REGION_MAP))]
+
+    def load(self) -> SourceTables:
+        self.store("feed_a", feed_files.read_csv_feed(self.spark, self.feed_a, FEED_A, self.in_file_order))
+        self.store("feed_b_records", feed_files.json_records(self.spark, self.feed_b, FEED_B))
+        records = self.stored("feed_b_records")
+        self.store("malformed", feed_files.malformed(records))
+        return SourceTables(
+            self.stored("feed_a"), feed_files.whole_records(records, FEED_B, self.in_file_order),
+            read_table(self.spark, self.maps, DEPARTMENT_MAP), read_table(self.spark, self.maps, REGION_MAP), self.base)
+
+    def malformed(self) -> DataFrame:
+        """What the JSON files hold besides whole records: (file, text)."""
+        if not self.has("malformed"):
+            self.bronze_to_silver()
+        return self.stored("malformed")
+
+
 def sales_run(spark: SparkSession, base: str) -> SalesRun:
     """The run of this Spark application over the data folder ``base``."""
     key = (spark.sparkContext.applicationId, base)

@@ -9,10 +9,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEPARTMENT_MAP = "department_map"
 REGION_MAP = "region_map"
 REPORT_REQUESTS = "report_requests"
+#: What a consolidation run reads.
+INPUT_TABLES = ("feed_a_orders", "feed_b_transactions", DEPARTMENT_MAP, REGION_MAP)
 
 
 def table_path(base: str, name: str) -> str:
@@ -37,10 +40,13 @@ class SourceTables:
     def feed(self, spec) -> DataFrame:
         return self.feed_a if spec.rank == 1 else self.feed_b
 
-    def files(self) -> list[str]:
-        """All files that the inputs consisted of when they were loaded."""
-        tables = (self.feed_a, self.feed_b, self.department_map, self.region_map)
-        return sorted(f for table in tables for f in table.inputFiles())
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> tuple[int, int | None]:
+    """Changes whenever a file under ``paths`` comes, goes or is replaced: from path, size and change time, by file listing only."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    row = files.select(F.xxhash64("path", "length", F.unix_micros("modificationTime")).alias("file")).agg(
+        F.count(F.lit(1)), F.bit_xor("file")).first()
+    return row[0], row[1]
 
 
 def load_sources(spark: SparkSession, base: str) -> SourceTables:
