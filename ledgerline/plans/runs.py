@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.plans import gold as gold_plans
@@ -217,6 +218,10 @@ class DeliveredRun(SalesRun):
             self.bronze_to_silver()
         return self.stored("malformed")
 
+    def damaged_files(self) -> DataFrame:
+        """(file, pieces): the JSON files with anything that is no whole record, and how many such pieces."""
+        return self.malformed().groupBy("file").agg(F.count(F.lit(1)).alias("pieces"))
+
 
 def sales_run(spark: SparkSession, base: str) -> SalesRun:
     """The run of this Spark application over the data folder ``base``."""
