@@ -16,7 +16,7 @@ from ledgerline.operators import sketches
 from ledgerline.operators.classifier import suggest_unmapped_categories
 from ledgerline.operators.matching import match_products
 from ledgerline.operators.trend import category_revenue_trend_fit as fit_category_trends
-from ledgerline.plans import analytics, audits, gold, merchandising, reports
+from ledgerline.plans import analytics, audits, gold, history, merchandising, reports
 from ledgerline.plans import silver as silver_plans
 from ledgerline.plans.runs import TABLE_ROWS_SCHEMA, sales_run
 from ledgerline.sources import exports, warehouse
@@ -250,6 +250,27 @@ def product_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
     return merchandising.product_demand_forecast(run.stored("monthly_units"))
 
 
+def revenue_bridge(spark: SparkSession, base: str) -> DataFrame:
+    return merchandising.revenue_bridge(_silver(spark, base))
+
+
+def regional_sales_gaps(spark: SparkSession, base: str) -> DataFrame:
+    run = sales_run(spark, base)
+    return merchandising.regional_sales_gaps(run.silver(), run.sources.region_map)
+
+
+# -- history ------------------------------------------------------------------
+def revenue_restatement(spark: SparkSession, base: str) -> DataFrame:
+    return history.revenue_restatement(load_sources(spark, base))
+
+
+def order_line_history(spark: SparkSession, base: str) -> DataFrame:
+    """Store the versions of every order line; return the stored table."""
+    run = sales_run(spark, base)
+    run.store("order_line_history", history.order_line_history(run.sources))
+    return run.stored("order_line_history")
+
+
 # -- audits -------------------------------------------------------------------
 def late_arrival_profile(spark: SparkSession, base: str) -> DataFrame:
     return audits.late_arrival_profile(load_sources(spark, base))

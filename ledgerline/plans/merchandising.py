@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import WHITESPACE_CHARS, null_if_missing
 from ledgerline.operators.aggregates import attach_one_row
+from ledgerline.operators.lookup import bounded_broadcast
 from ledgerline.sources.feeds import FEED_A, FEED_B
 
 FIRST_MONTH = "2023-01-01"
@@ -97,3 +98,46 @@ def product_demand_forecast(units: DataFrame) -> DataFrame:
         "source_company", "product_name", F.get("units", F.lit(MONTHS - 1)).alias("actual_units"),
         F.get("units", F.lit(MONTHS - 2)).alias("previous_units"),
         forecast(MONTHS - 1, "backtest_weight").alias("backtest_units"), forecast(MONTHS, "weight").alias("forecast_units"))
+
+
+def revenue_bridge(silver: DataFrame) -> DataFrame:
+    """How revenue moved from the first half of 2023 to that of 2024, per company and category.
+
+    Six levels of revenue; each less the one before it is the effect of one step: delistings, volume, product
+    mix, prices and launches. Products sold in both periods are the kept ones.
+    """
+    known = silver.where("product_name is not null and category is not null and line_total_inr is not null")
+    day = F.col("order_date")
+    period = F.when(day.between("2023-01-01", "2023-06-30"), 0).when(day.between("2024-01-01", "2024-06-30"), 1)
+    of = lambda column, when: F.coalesce(F.sum(F.when(F.col("period") == when, F.col(column))), F.lit(0))
+    products = known.withColumn("period", period).where("period is not null").groupBy("source_company", "category", "product_name").agg(
+        of("quantity", 0).alias("q0"), of("quantity", 1).alias("q1"), of("line_total_inr", 0).alias("r0"), of("line_total_inr", 1).alias("r1"))
+    kept = (F.col("q0") > 0) & (F.col("q1") > 0)
+    among_kept = lambda value: F.coalesce(F.sum(F.when(kept, value)), F.lit(0)).cast("double")
+    at_new_volume = among_kept(F.col("r0")) * among_kept(F.col("q1")) / among_kept(F.col("q0"))
+    return products.groupBy("source_company", "category").agg(
+        F.sum("r0").cast("double").alias("revenue_before"), among_kept(F.col("r0")).alias("kept_before"),
+        F.when(F.count_if(kept) > 0, at_new_volume).otherwise(0.0).alias("at_new_volume"),
+        among_kept(F.when(kept, F.col("r0").cast("double") * F.col("q1") / F.col("q0"))).alias("at_new_mix"),
+        among_kept(F.col("r1")).alias("kept_after"), F.sum("r1").cast("double").alias("revenue_after"))
+
+
+def regional_sales_gaps(silver: DataFrame, region_map: DataFrame) -> DataFrame:
+    """Per product and region, units sold and units to be expected if the product sold like its category.
+
+    Every region of the map is listed for every product, also where it never sold.
+    """
+    regions = region_map.where("region is not null").agg(F.sort_array(F.collect_set("region")).alias("regions"))
+    placed = attach_one_row(silver.where("product_name is not null and category is not null"), regions).where(F.array_contains("regions", F.col("region")))
+    product = ["source_company", "product_name", "category"]
+    sold = placed.groupBy(*product, "region").agg(F.sum("quantity").alias("units"))
+    # Few regions: a product's units by region fit in one row, and so do a category's.
+    by_region = F.map_from_entries(F.collect_list(F.struct("region", "units")))
+    in_category = sold.groupBy("category", "region").agg(F.sum("units").alias("units")).groupBy("category").agg(
+        by_region.alias("category_units"), F.sum("units").alias("category_total"))
+    products = sold.groupBy(*product).agg(by_region.alias("own_units"), F.sum("units").alias("own_total"))
+    each = attach_one_row(products.join(bounded_broadcast(in_category), "category"), regions).withColumn("region", F.explode("regions"))
+    at = lambda units: F.coalesce(F.try_element_at(units, F.col("region")), F.lit(0))
+    expected = F.when(F.col("category_total") != 0, F.col("own_total").cast("double") * at(F.col("category_units")) / F.col("category_total"))
+    return each.select(*product, "region", at(F.col("own_units")).alias("units"), expected.alias("expected_units")).withColumn(
+        "sales_index", F.when(F.col("expected_units") > 0, 100 * F.col("units") / F.col("expected_units")))

@@ -4,11 +4,12 @@ Single reports read one published table and order it. Requests are answered
 in bulk: the request log is a DataFrame, and each parametrized report is an
 equi-join of the requests against a published table, so parameters are only
 ever data (a category holding quotes is just text) and no SQL is assembled
-from user input.
+from user input. ``run_report`` answers a single call with its parameters.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
@@ -18,6 +19,8 @@ from ledgerline.operators.lookup import bounded_broadcast
 from ledgerline.operators.ranking import sort_summary
 from ledgerline.plans.gold import PRODUCT_KEYS, TOP_N
 
+log = logging.getLogger(__name__)
+
 Tables = Callable[[str], DataFrame]
 
 DEFAULT_LIMIT = TOP_N
@@ -148,3 +151,36 @@ def report_request_dispatch(tables: Tables, requests: DataFrame) -> DataFrame:
     return j.select("request_id", "report", status.alias("status"),
                     F.when(error, F.lit(0).cast("long")).otherwise(rows).alias("row_count"))
 
+
+
+def run_report(tables: Tables, report: str, month: str | None = None, category: str | None = None, limit: int | None = None) -> DataFrame:
+    """One report by name, with a leading ``position`` from 1 in the report's order.
+
+    ``month`` limits the monthly report; ``category`` and ``limit`` (15 unless given) limit the top products.
+    A month or category that matches nothing gives no rows, and for a category the valid ones are logged.
+    An unknown report or a limit below 1 is an error.
+    """
+    if report not in KNOWN_REPORTS:
+        raise ValueError(f"unknown report {report!r}; reports are {', '.join(KNOWN_REPORTS)}")
+    if limit is not None and limit < 1:
+        raise ValueError(f"limit must be at least 1, not {limit}")
+    if report == "overview":
+        return report_overview(tables("unified_sales")).select(F.lit(1).alias("position"), "*")
+    if report == "top_products":
+        top = _top_list(tables)
+        if category:
+            top = top.where(F.col("category") == category)
+            if top.isEmpty():
+                valid = [r.category for r in report_valid_categories(tables).collect()]
+                log.warning("no top product is in category %r; valid categories are %s", category, ", ".join(valid))
+        order = [F.col("list_position")]
+    elif report == "monthly":
+        top, order = tables("monthly_revenue"), [F.col("month")]
+        if month:
+            top = top.where(F.col("month") == month)
+    else:
+        top = tables(STATIC_REPORTS[report])
+        order = [F.col("source_company")] if report == "companies" else [F.desc("total_revenue_inr"), F.asc(top.columns[0])]
+    # Summary tables have a row per month, category, region, company or payment mode, or fifteen rows.
+    numbered = top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*").drop("list_position")
+    return numbered.where(F.col("position") <= (limit or DEFAULT_LIMIT)) if report == "top_products" else numbered

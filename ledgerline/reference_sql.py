@@ -530,6 +530,60 @@ SELECT pairs.c AS source_company, a AS product_a, b AS product_b, pairs.n AS ord
   sb.n AS orders_b, pairs.n * companies.n / (sa.n * sb.n) AS lift
 FROM pairs JOIN companies USING (c) JOIN sold sa ON sa.c = pairs.c AND sa.p = a JOIN sold sb ON sb.c = pairs.c AND sb.p = b"""
 
+REVENUE_BRIDGE_SQL = _with("""SELECT source_company, category, CAST(sum(r0) AS DOUBLE) AS revenue_before,
+  coalesce(CAST(sum(r0) FILTER (kept) AS DOUBLE), 0) AS kept_before,
+  coalesce(CAST(sum(r0) FILTER (kept) AS DOUBLE) * sum(q1) FILTER (kept) / sum(q0) FILTER (kept), 0) AS at_new_volume,
+  coalesce(sum(CAST(r0 AS DOUBLE) * q1 / q0) FILTER (kept), 0) AS at_new_mix,
+  coalesce(CAST(sum(r1) FILTER (kept) AS DOUBLE), 0) AS kept_after, CAST(sum(r1) AS DOUBLE) AS revenue_after
+FROM (SELECT *, q0 > 0 AND q1 > 0 AS kept FROM (
+  SELECT source_company, category, product_name,
+    coalesce(sum(quantity) FILTER (year(order_date) = 2023), 0) AS q0, coalesce(sum(quantity) FILTER (year(order_date) = 2024), 0) AS q1,
+    coalesce(sum(line_total_inr) FILTER (year(order_date) = 2023), 0) AS r0, coalesce(sum(line_total_inr) FILTER (year(order_date) = 2024), 0) AS r1
+  FROM silver WHERE product_name IS NOT NULL AND category IS NOT NULL AND line_total_inr IS NOT NULL
+    AND year(order_date) IN (2023, 2024) AND month(order_date) <= 6 GROUP BY ALL))
+GROUP BY ALL""")
+
+REGIONAL_SALES_GAPS_SQL = _PREFIX + """,
+regions AS (SELECT DISTINCT region FROM region_map WHERE region IS NOT NULL),
+placed AS (SELECT * FROM silver WHERE product_name IS NOT NULL AND category IS NOT NULL AND region IN (FROM regions)),
+products AS (SELECT source_company, product_name, category, sum(quantity) AS p FROM placed GROUP BY ALL),
+sold AS (SELECT source_company, product_name, category, region, sum(quantity) AS units FROM placed GROUP BY ALL),
+spread AS (SELECT category, region, sum(quantity) AS r FROM placed GROUP BY ALL),
+totals AS (SELECT category, sum(quantity) AS t FROM placed GROUP BY ALL)
+SELECT *, CASE WHEN expected_units > 0 THEN 100 * units / expected_units END AS sales_index FROM (
+  SELECT source_company, product_name, category, region, CAST(coalesce(units, 0) AS BIGINT) AS units,
+    CASE WHEN t <> 0 THEN CAST(p AS DOUBLE) * coalesce(r, 0) / t END AS expected_units
+  FROM products CROSS JOIN regions LEFT JOIN sold USING (source_company, product_name, category, region)
+    LEFT JOIN spread USING (category, region) JOIN totals USING (category))"""
+
+_ARRIVED = f"""
+arrived AS (SELECT DISTINCT s.*, coalesce(a.received_at, b.received_at) AS received_at FROM stacked s
+  LEFT JOIN feed_a_orders a ON s.source_rank = 1 AND a.ingest_seq = s.ingest_seq
+  LEFT JOIN feed_b_transactions b ON s.source_rank = 2 AND b.ingest_seq = s.ingest_seq)"""
+
+REVENUE_RESTATEMENT_SQL = "WITH " + ",".join([_CLEAN_A, _CLEAN_B, _STACKED, _ARRIVED]) + f""",
+received AS (SELECT received_at FROM feed_a_orders UNION ALL SELECT received_at FROM feed_b_transactions),
+month_ends AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(received_at)) + INTERVAL 1 MONTH,
+  date_trunc('month', max(received_at)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS DATE) AS as_of FROM received),
+known AS (SELECT as_of, order_id, order_date, CAST({_r('quantity * unit_price_inr', 2)} AS DECIMAL(18,2)) AS line_total_inr
+  FROM month_ends JOIN arrived ON received_at < as_of
+  QUALIFY row_number() OVER (PARTITION BY as_of, order_id ORDER BY source_rank, ingest_seq) = 1),
+months AS (SELECT as_of, {_MONTH} AS month, count({_nullify('order_id')}) AS total_orders,
+  CAST(coalesce(sum(line_total_inr), 0) AS DECIMAL(28,2)) AS total_revenue_inr FROM known GROUP BY ALL)
+SELECT m.as_of, m.month, m.total_orders, m.total_revenue_inr, m.total_revenue_inr - b.total_revenue_inr AS restated_inr
+FROM months m LEFT JOIN months b ON b.month = m.month AND b.as_of = m.as_of - INTERVAL 1 MONTH"""
+
+ORDER_LINE_HISTORY_SQL = "WITH " + ",".join([_CLEAN_A, _CLEAN_B, _STACKED, _ARRIVED]) + f""",
+states AS (SELECT source_company, order_id, product_name, received_at, min(order_date) AS order_date, CAST(sum(quantity) AS BIGINT) AS units,
+  CAST(coalesce(sum(CAST({_r('quantity * unit_price_inr', 2)} AS DECIMAL(18,2))), 0) AS DECIMAL(28,2)) AS revenue_inr
+  FROM arrived WHERE NOT {_missing('order_id')} AND NOT {_missing('product_name')} GROUP BY ALL),
+changed AS (SELECT * FROM states WINDOW line AS (PARTITION BY source_company, order_id, product_name ORDER BY received_at)
+  QUALIFY row_number() OVER line = 1 OR order_date IS DISTINCT FROM lag(order_date) OVER line OR units <> lag(units) OVER line
+    OR revenue_inr <> lag(revenue_inr) OVER line)
+SELECT source_company, order_id, product_name, row_number() OVER line AS version, received_at AS valid_from,
+  lead(received_at) OVER line AS valid_to, order_date, units, revenue_inr
+FROM changed WINDOW line AS (PARTITION BY source_company, order_id, product_name ORDER BY received_at)"""
+
 
 def all_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query whose result the SQL states exactly."""

@@ -4,16 +4,24 @@ Publishing registers external tables over stored Parquet outputs. It is a
 replace-all: every one of the seven names is dropped first, so a table whose
 input is missing is absent afterwards instead of stale. Dropping an external
 table never deletes its files. Other names in the catalog are untouched.
+
+A catalog may end with its session. ``publish_to_folder`` writes the tables to
+a lasting folder instead, which any later session reads with ``open_folder``,
+without the feeds or the run that made them.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.plans.gold import GOLD_TABLES
+from ledgerline.plans.gold import GOLD_TABLES, gold_from_sets, summary_sets
 
 log = logging.getLogger(__name__)
 
@@ -81,3 +89,44 @@ def require_warehouse(spark: SparkSession, database: str = DEFAULT_DATABASE) ->
     """Fail before any report runs when the warehouse is missing."""
     if not spark.catalog.databaseExists(database):
         raise WarehouseNotPublished(f"warehouse {database!r} has not been published; run the refresh first")
+
+
+def publish_to_folder(silver: DataFrame, folder: str) -> None:
+    """Publish silver and its six summaries to ``folder``, in place of what was published there before.
+
+    Tables are written beside earlier ones, and a list of the current set comes last. So readers see either
+    the old set or the new one, also if this is interrupted, and nothing is overwritten.
+    """
+    spark, edition = silver.sparkSession, f"{folder.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    silver.write.parquet(f"{edition}/{SILVER_TABLE}")
+    summary_sets(spark.read.parquet(f"{edition}/{SILVER_TABLE}")).write.parquet(f"{edition}/summary_sets")
+    sets = spark.read.parquet(f"{edition}/summary_sets")
+    for name in GOLD_TABLES:
+        gold_from_sets(sets, name).write.parquet(f"{edition}/{name}")
+    number = (_editions(spark, folder) or (0, ""))[0] + 1
+    listed = spark.createDataFrame([(number, edition.rsplit("/", 1)[1])], "number int, edition string")
+    listed.write.parquet(f"{folder.rstrip('/')}/editions/{number:06d}")
+
+
+def _editions(spark: SparkSession, folder: str) -> tuple[int, str] | None:
+    """Number and name of the latest edition in ``folder``."""
+    try:
+        editions = spark.read.schema("number int, edition string").option("recursiveFileLookup", "true").parquet(f"{folder.rstrip('/')}/editions")
+    except AnalysisException:
+        return None
+    latest = editions.agg(F.max(F.struct("number", "edition"))).first()[0]
+    return (latest.number, latest.edition) if latest else None
+
+
+def open_folder(spark: SparkSession, folder: str) -> Callable[[str], DataFrame]:
+    """The published tables in ``folder`` by name, as they are now; later publishing doesn't change what this reads."""
+    latest = _editions(spark, folder)
+    if latest is None:
+        raise WarehouseNotPublished(f"nothing has been published to {folder!r}; publish silver there first")
+
+    def table(name: str) -> DataFrame:
+        if name not in PUBLISHED_TABLES:
+            raise WarehouseNotPublished(f"table {name!r} is not among the published tables: {', '.join(PUBLISHED_TABLES)}")
+        return spark.read.parquet(f"{folder.rstrip('/')}/tables/{latest[1]}/{name}")
+
+    return table
