@@ -6,13 +6,14 @@ islands, each with its own population of packings, work on every region. A cross
 well-filled sequences of one packing into another, removes the sequences that hold the same
 pieces, and places the displaced pieces where they fit best. Between epochs, each island's best
 packing migrates to its neighbour. Sequences that end up well filled are final; the pieces of all
-others are dealt into fewer regions and packed again.
+others are dealt into regions anew and packed again, for as long as that saves a sequence.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import reduce
 from math import ceil
 from zlib import crc32
 
@@ -150,18 +151,22 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """
     names = [c for c in pieces.columns if c.lower() not in ("sequence_id", "offset", "id")]
     pieces = store(pieces.select(*names, F.monotonically_increasing_id().alias("id")), "pieces")
-    waiting, level, placed = pieces.where(F.col("length") < capacity).select("id", "length"), 0, None
-    count = waiting.count()
+    waiting, level = pieces.where(F.col("length") < capacity).select("id", "length"), 0
+    count, used = waiting.count(), float("inf")
+    finished, open_before = [], None
+    first, final = F.col("offset") == 0, F.col("filled") >= WELL_FILLED * capacity
     while count:
         regions = ceil(count / REGION_PIECES)
         packed = store(pack_regions(waiting, regions, capacity, seed=level), "packed").withColumn("level", F.lit(level))
-        final = F.col("filled") >= WELL_FILLED * capacity
-        left = packed.where(~final).count() if regions > 1 else 0
-        if left > count / 2:  # these lengths don't fill sequences, in regions of any kind
-            left = 0
-        done = packed.where(final) if left else packed
-        placed = done if placed is None else placed.unionByName(done)
-        waiting, count, level = packed.where(~final).select("id", "length"), left, level + 1
+        sequences, still_open, left = packed.agg(F.count_if(first), F.count_if(first & ~final), F.count_if(~final)).first()
+        if sequences >= used:  # dealing these pieces anew has saved nothing
+            break
+        finished.append(packed.where(final))
+        open_before, used = packed.where(~final), still_open
+        if regions == 1:
+            break
+        waiting, count, level = open_before.select("id", "length"), left, level + 1
+    placed = reduce(DataFrame.unionByName, [*finished, open_before]) if finished else None
     whole = pieces.where(F.col("length") >= capacity).select("id", (-F.col("id") - 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     if placed is not None:
         number = (F.col("level").cast("long") * 2**31 + F.col("region")) * 2**24 + F.col("sequence")

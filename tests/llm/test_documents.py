@@ -97,6 +97,20 @@ def test_packing_round_trip_and_bound(odd, none):
     assert len(held) == ceil(sum(sizes) / 100) and packing.pack_documents(none, TOKENIZER).count() == 0
 
 
+def test_packing_goes_on_while_it_saves_sequences(spark, monkeypatch):
+    """Lengths that seldom fill a sequence: most are left over at every level, and are still packed better."""
+    monkeypatch.setattr(packing, "REGION_PIECES", 150)
+    lengths = np.random.default_rng(5).integers(700, 1500, 900).tolist()
+    pieces = spark.createDataFrame([(k, n) for k, n in enumerate(lengths)], "doc_id long, length long")
+    rows = packing.pack(pieces).collect()
+    held = defaultdict(int)
+    for r in rows:
+        held[r.sequence_id] += r.length
+    assert Counter((r.doc_id, r.length) for r in rows) == Counter(enumerate(lengths)) and max(held.values()) <= 4096
+    once = packing.pack_regions(pieces.selectExpr("doc_id as id", "length"), 6, 4096, seed=0).where("offset = 0").count()
+    assert ceil(sum(lengths) / 4096) <= len(held) < once
+
+
 def test_mix_reaches_targets(spark, odd, none):
     docs = spark.createDataFrame([(i, "w " * (i % 7), f"s{i % 3}") for i in range(600)], "doc_id long, text string, source string")
     rows = mixing.schedule(docs).collect()
@@ -173,3 +187,15 @@ def test_long_clean_texts_hold_no_toxic_features_by_chance(spark):
     long = "".join(np.random.default_rng(1).choice(list("bcdfhjkpqx"), 400_000))
     scores = [r.score for r in toxicity.score(spark.createDataFrame([("",), (long,), (examples[0][0],)], "text string"), model).collect()]
     assert scores[0] == scores[1] < scores[2] and scores[2] > 0.5
+
+
+def test_an_insult_in_three_toxic_examples_counts(spark):
+    """Made-up examples: 400 toxic ones share a common insult, three others hold only a rare one."""
+    rng = np.random.default_rng(4)
+    word = lambda: "".join(chr(97 + c) for c in rng.integers(0, 26, 6))
+    texts = [(" ".join(word() for _ in range(8)) + (" zzgrobian" if k % 3 == 0 else ""), int(k % 3 == 0)) for k in range(1200)]
+    texts += [(" ".join(word() for _ in range(8)) + " qqschuft", 1) for _ in range(3)]
+    model = toxicity.train(spark.createDataFrame(texts, "text string, label int"))
+    judged = spark.createDataFrame([(0, "gentle morning qqschuft walks"), (1, "gentle morning quiet walks"), (2, "you zzgrobian")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.score(judged, model).collect()}
+    assert scores[0] > scores[1] + 0.2 and scores[2] > 0.9 and scores[1] < 0.5
