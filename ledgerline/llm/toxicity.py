@@ -23,9 +23,8 @@ TABLE_BITS = 22
 MOST_HELD = 4_000_000
 #: Examples that the classifier is fitted on at most, on average; of more, a random part is taken.
 MOST_EXAMPLES = 20_000
-MOST_FEATURES = 8_000
-#: A feature must occur in this share of the toxic examples, and in three of them.
-LEAST_SHARE = 0.01
+#: A feature must occur in so many toxic examples, and have a log-count ratio of so much either way.
+LEAST_EXAMPLES = 3
 LEAST_RATIO = 1.0
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -140,13 +139,12 @@ def train(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     sample = store(labelled, "examples")
     classes = dict(sample.groupBy("label").count().collect())
     toxic, clean = classes.get(1, 0), classes.get(0, 0)
-    by_class = [count_features(sample.where("label = 1"), max(3, LEAST_SHARE * toxic))]
+    by_class = [count_features(sample.where("label = 1"), LEAST_EXAMPLES)]
     wanted = by_class[0].index.to_numpy(np.uint64)
     by_class.append(count_features(sample.where("label = 0"), 1, wanted).reindex(by_class[0].index, fill_value=0))
     often, seldom = (by_class[0] + 0.5) / (toxic + 1), (by_class[1] + 0.5) / (clean + 1)
     ratio = np.log(often / seldom)
-    strength = (ratio.abs() * np.sqrt(often + seldom))[ratio.abs() >= LEAST_RATIO].sort_index()
-    ratio = ratio[strength.sort_values(ascending=False, kind="stable").index[:MOST_FEATURES]].sort_index()
+    ratio = ratio[ratio.abs() >= LEAST_RATIO].sort_index()
     features = ratio.index.to_numpy(np.uint64)
     held = held_features(sample, features)
     weight, bias = fit_logistic(held["features"].tolist(), held["label"].to_numpy(float), ratio.to_numpy(float))
