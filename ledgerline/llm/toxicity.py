@@ -68,8 +68,8 @@ def count_features(examples: DataFrame, least: float, wanted: np.ndarray | None
         return pd.DataFrame({"feature": found.view(np.int64), "examples": times})
 
     partial = examples.select("text").mapInPandas(counts, "feature long, examples long")
-    total = partial.groupBy("feature").agg(F.sum("examples").alias("examples")).where(F.col("examples") >= least).toPandas()
-    return pd.Series(total["examples"].to_numpy(np.int64), index=total["feature"].to_numpy(np.int64).view(np.uint64)).sort_index()
+    total = partial.groupBy("feature").agg(F.sum("examples").alias("examples")).where(F.col("examples") >= least).toArrow()
+    return pd.Series(total["examples"].to_numpy(), index=total["feature"].to_numpy().view(np.uint64)).sort_index()
 
 
 def held_features(examples: DataFrame, features: np.ndarray) -> pd.DataFrame:
@@ -80,7 +80,7 @@ def held_features(examples: DataFrame, features: np.ndarray) -> pd.DataFrame:
         table = leading_bits(features)
         return texts.map(lambda text: present(text, features, table).tobytes())
 
-    held = examples.select("label", chosen("text").alias("features")).toPandas()
+    held = examples.select("label", chosen("text").alias("features")).toArrow().to_pandas()
     return held.assign(features=held["features"].map(lambda content: np.frombuffer(content, np.int32)))
 
 
