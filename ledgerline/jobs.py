@@ -9,6 +9,8 @@ once and every later job reads the stored table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,9 @@ from ledgerline.plans import silver as silver_plans
 from ledgerline.plans.runs import TABLE_ROWS_SCHEMA, sales_run
 from ledgerline.sources import exports, warehouse
 from ledgerline.sources.feeds import SILVER_SCHEMA
+from ledgerline.sources.silver_table import SilverTable
 from ledgerline.sources.tables import SourceTables, load_report_requests, load_sources
-from ledgerline.streaming.merge import merge_keep_first
+from ledgerline.sources.workspace import session_workspace
 
 
 def _silver(spark: SparkSession, base: str) -> DataFrame:
@@ -404,20 +407,14 @@ MERGE_CUTOFF_MICROS = 1_704_067_200_000_000
 
 def silver_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
     """Load silver from rows received before 2024-01-01 UTC, then merge the later rows in (twice: idempotent)."""
-    run = sales_run(spark, base)
-    src = run.sources
+    src = load_sources(spark, base)
     arrived = F.unix_micros("received_at")
-
-    def part(early: bool):
-        cond = (arrived < MERGE_CUTOFF_MICROS) if early else (arrived >= MERGE_CUTOFF_MICROS)
-        return load_sources_subset(src, cond)
-
-    run.store("merge_winners", silver_plans.deduplicated(part(True)))
-    later = silver_plans.stacked(part(False))
+    table = SilverTable(spark, session_workspace(spark).path("merged", uuid.uuid4().hex))
+    table.merge(silver_plans.stacked(load_sources_subset(src, arrived < MERGE_CUTOFF_MICROS)))
+    later = silver_plans.stacked(load_sources_subset(src, arrived >= MERGE_CUTOFF_MICROS))
     for _ in range(2):
-        merged = merge_keep_first(run.stored("merge_winners"), later)
-        run.store("merge_winners", merged)
-    return silver_plans.silver_order(silver_plans.to_silver(run.stored("merge_winners")))
+        table.merge(later)
+    return table.silver()
 
 
 def load_sources_subset(src: SourceTables, cond) -> SourceTables:

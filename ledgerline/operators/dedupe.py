@@ -28,16 +28,21 @@ def union_sources(cleaned: list[tuple[DataFrame, int]]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), tagged)
 
 
-def keep_first(df: DataFrame, key: str = "order_id", order: tuple[str, ...] = ORDER_KEYS) -> DataFrame:
+def keep_first(df: DataFrame, key: str = "order_id", order: tuple[str, ...] = ORDER_KEYS,
+               within: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct ``key`` (null is one group): the row smallest in ``order``.
 
+    ``within`` names columns that follow from the key; rows already partitioned
+    by them are not shuffled again.
+
     Rows tied on every ``order`` column must be identical for the result to be
     fixed; for the sales feeds that holds, since rows equal in ``ingest_seq``
     within a feed are copies.
     """
-    rest = [c for c in df.columns if c != key and c not in order]
+    keys = (*within, key)
+    rest = [c for c in df.columns if c not in keys and c not in order]
     best = F.min(F.struct(*order, *rest)).alias("_best")
-    return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in (*order, *rest)]).select(
+    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in (*order, *rest)]).select(
         *df.columns
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import r2
@@ -54,9 +54,9 @@ def line_total(quantity: str = "quantity", price: str = "unit_price_inr"):
     return r2(F.col(quantity) * F.col(price)).try_cast("decimal(18,2)")
 
 
-def to_silver(kept: DataFrame) -> DataFrame:
-    """Kept rows to the silver columns: line totals, and empty or NA-token text nulled."""
-    cols = []
+def to_silver(kept: DataFrame, *also: str) -> DataFrame:
+    """Kept rows to the silver columns: line totals, and empty or NA-token text nulled; ``also`` names columns to carry along."""
+    cols = [F.col(name) for name in also]
     for name in SILVER_COLUMNS:
         if name == "line_total_inr":
             cols.append(line_total().alias(name))
@@ -77,6 +77,18 @@ def build_silver(sources: SourceTables) -> DataFrame:
     return to_silver(deduplicated(sources))
 
 
+def defect_counts() -> list[Column]:
+    """The aggregates of ``feed_counters`` over rows annotated with their defects."""
+    return [
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(F.col("kept")).alias("cleaned_rows"),
+        F.count_if(F.col("bad_date")).alias("bad_dates"),
+        F.count_if(~F.col("kept")).alias("missing_quantity"),
+        F.count_if(F.col("kept") & F.col("region_missing")).alias("missing_region"),
+        F.count_if(F.col("kept") & F.col("category_unmapped")).alias("unmapped_department"),
+    ]
+
+
 def feed_counters(sources: SourceTables) -> DataFrame:
     """Per feed, one aggregate over the raw rows: defect counters and row counts.
 
@@ -88,15 +100,7 @@ def feed_counters(sources: SourceTables) -> DataFrame:
     parts = []
     for spec in FEEDS:
         a = annotated(sources, spec)
-        parts.append(a.agg(
-            F.lit(spec.label).alias("source"),
-            F.count(F.lit(1)).alias("raw_rows"),
-            F.count_if(F.col("kept")).alias("cleaned_rows"),
-            F.count_if(F.col("bad_date")).alias("bad_dates"),
-            F.count_if(~F.col("kept")).alias("missing_quantity"),
-            F.count_if(F.col("kept") & F.col("region_missing")).alias("missing_region"),
-            F.count_if(F.col("kept") & F.col("category_unmapped")).alias("unmapped_department"),
-        ))
+        parts.append(a.agg(F.lit(spec.label).alias("source"), *defect_counts()))
     return reduce(lambda x, y: x.unionByName(y), parts)
 
 

@@ -1,79 +1,64 @@
-"""Running data-quality counters per feed and arrival day, from streaming feeds.
+"""Running data-quality counters per feed and arrival day.
 
-The stream is keyed by delivered line, (source, ingest_seq): a streaming
-aggregate counts how often each line arrived and carries its defect flags and
-arrival day. Copies of a line are identical in every column, so they share
-the flags and the arrival day; the per-day counters are sums over lines:
-raw rows = arrivals, replayed rows = arrivals beyond the first. The state
-store holds one small entry per line and is checkpointed, so a restart
-neither loses nor double-counts arrivals. The sink logs each batch's updated
-lines to its own folder (idempotent on replay); the counters are read off the
-latest entry of every line.
+Two streams share the work. One counts delivered rows and their defects and
+keeps no state. The other counts lines on their first delivery; it remembers
+the lines of the last days only, because a copy carries the arrival time of
+its original: a row that arrives later than ``allowance`` after the latest
+one is a copy of something seen before. Replays are the difference of both.
+
+A micro-batch stores a few sums per arrival day under its number, so a batch
+repeated after a stop counts once.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.dates import utc_date
-from ledgerline.operators.cleaning import annotate_feed
-from ledgerline.sources.feeds import FEED_A, FEED_B
-
-LINE_SCHEMA = T.StructType([
-    T.StructField("source", T.StringType()), T.StructField("ingest_seq", T.LongType()),
-    T.StructField("arrivals", T.LongType()), T.StructField("arrival_date", T.DateType()),
-    T.StructField("missing_quantity", T.BooleanType()), T.StructField("bad_date", T.BooleanType()),
-    T.StructField("batch", T.LongType()),
-])
+from ledgerline.sources.silver_table import read_or_empty
+from ledgerline.streaming.feeds import annotated_stream, start
 
+DEFAULT_ALLOWANCE = "7 days"
 
-def line_flags(feed_a: DataFrame, feed_b: DataFrame, department_map: DataFrame, region_map: DataFrame) -> DataFrame:
-    parts = []
-    for raw, spec in ((feed_a, FEED_A), (feed_b, FEED_B)):
-        a = annotate_feed(raw, spec, department_map, region_map)
-        parts.append(a.select(F.lit(spec.label).alias("source"), "ingest_seq", utc_date("received_at").alias("arrival_date"),
-                              (~F.col("kept")).alias("missing_quantity"), F.col("bad_date")))
-    return reduce(lambda x, y: x.unionByName(y), parts)
+DAY = (T.StructField("batch", T.LongType()), T.StructField("source", T.StringType()), T.StructField("arrival_date", T.DateType()))
+DELIVERED = T.StructType([*DAY, *(T.StructField(n, T.LongType()) for n in ("raw_rows", "missing_quantity", "bad_dates"))])
+FIRST = T.StructType([*DAY, T.StructField("lines", T.LongType())])
 
 
 class QualityStream:
-    def __init__(self, spark: SparkSession, store: str, checkpoint: str):
+    def __init__(self, spark: SparkSession, store: str, checkpoint: str, allowance: str = DEFAULT_ALLOWANCE):
         self.spark = spark
         self.store = store.rstrip("/")
         self.checkpoint = checkpoint.rstrip("/")
+        self.allowance = allowance
 
     def start(self, feed_a: DataFrame, feed_b: DataFrame, department_map: DataFrame, region_map: DataFrame,
-              available_now: bool = True) -> StreamingQuery:
-        lines = line_flags(feed_a, feed_b, department_map, region_map).groupBy("source", "ingest_seq").agg(
-            F.count(F.lit(1)).alias("arrivals"), F.min("arrival_date").alias("arrival_date"),
-            F.max("missing_quantity").alias("missing_quantity"), F.max("bad_date").alias("bad_date"))
-        writer = (lines.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
-                  .foreachBatch(self._sink))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-        return writer.start()
+              available_now: bool = True) -> list[StreamingQuery]:
+        """Start both streams, or resume them from their checkpoints."""
+        rows = annotated_stream(feed_a, feed_b, department_map, region_map).withColumnRenamed("source_company", "source")
+        first = rows.select("source", "ingest_seq", "received_at").withWatermark("received_at", self.allowance).dropDuplicates()
+        counts = {
+            "delivered": (rows, [F.count(F.lit(1)).alias("raw_rows"), F.count_if(~F.col("kept")).alias("missing_quantity"),
+                                 F.count_if(F.col("bad_date")).alias("bad_dates")]),
+            "first": (first, [F.count(F.lit(1)).alias("lines")]),
+        }
+        return [start(stream.writeStream.option("checkpointLocation", f"{self.checkpoint}/{name}")
+                      .foreachBatch(self._count_into(name, sums)), available_now) for name, (stream, sums) in counts.items()]
 
-    def _sink(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.store}/lines/batch={batch_id}")
+    def _count_into(self, name: str, sums: list):
+        def count(batch: DataFrame, number: int) -> None:
+            days = batch.groupBy("source", utc_date("received_at").alias("arrival_date")).agg(*sums)
+            days.withColumn("batch", F.lit(number).cast("long")).coalesce(1).write.mode("append").parquet(f"{self.store}/{name}")
+        return count
 
     def counters(self) -> DataFrame:
         """(source, arrival_date, raw_rows, missing_quantity, bad_dates, replayed_rows) over the stream so far."""
-        try:
-            log = self.spark.read.parquet(f"{self.store}/lines")
-        except AnalysisException as error:  # no batch has completed yet
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            log = self.spark.createDataFrame([], LINE_SCHEMA)
-        latest = log.groupBy("source", "ingest_seq").agg(
-            F.max_by(F.struct("arrivals", "arrival_date", "missing_quantity", "bad_date"), "batch").alias("l"))
-        per_line = latest.select("source", "l.*")
-        return per_line.groupBy("source", "arrival_date").agg(
-            F.sum("arrivals").cast("long").alias("raw_rows"),
-            F.sum(F.when(F.col("missing_quantity"), F.col("arrivals")).otherwise(0)).cast("long").alias("missing_quantity"),
-            F.sum(F.when(F.col("bad_date"), F.col("arrivals")).otherwise(0)).cast("long").alias("bad_dates"),
-            F.sum(F.col("arrivals") - 1).cast("long").alias("replayed_rows"))
+        delivered = read_or_empty(self.spark, f"{self.store}/delivered", DELIVERED).distinct()
+        first = read_or_empty(self.spark, f"{self.store}/first", FIRST).distinct()
+        both = delivered.unionByName(first, allowMissingColumns=True).groupBy("source", "arrival_date").agg(
+            *[F.sum(name).alias(name) for name in ("raw_rows", "missing_quantity", "bad_dates", "lines")])
+        return both.select("source", "arrival_date", "raw_rows", "missing_quantity", "bad_dates",
+                           (F.col("raw_rows") - F.coalesce("lines", F.lit(0))).alias("replayed_rows"))

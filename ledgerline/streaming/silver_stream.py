@@ -1,122 +1,62 @@
-"""Silver maintained continuously from streaming feeds.
+"""Silver, its monthly revenue and its quality counters, kept current from streaming feeds.
 
-Both feeds are streamed, cleaned with the batch cleaning plan, stacked and
-reduced per order id with a streaming aggregate (minimum of the ordering
-struct) in update mode. Spark keeps the current winner per order id in its
-checkpointed state store, so a stop and restart resumes exactly where the
-checkpoint left off, and the offsets of each feed are checkpointed with it.
+Each micro-batch is merged into a ``SilverTable``. Merging is idempotent, so a
+batch that Spark repeats after a stop changes nothing, and neither do replayed
+rows. What is known about an order id lies in that table alone: the stream has
+no state of its own to grow, only the checkpointed offsets of both feeds.
 
-Each micro-batch emits the order ids whose winner changed. The sink writes
-them to ``<store>/winners/batch=<id>``; a replayed batch overwrites its own
-folder, so the sink is idempotent. Because a winner only ever improves, the
-silver table is the keep-first over all logged winners, which equals the
-batch keep-first over every row seen so far.
-
-The monthly revenue table is kept current from the same batches: the sink
-joins each batch's new winners to the winners they displace and logs the
-per-month difference (new row's contribution minus the displaced row's), so
-late rows update their own month and a displaced row stops counting.
+The defect counts of a batch are stored under the batch's number. A repeated
+batch holds the same rows, hence stores an equal line, which counts once.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.functions.dates import month_bucket
-from ledgerline.functions.numbers import ratio_2dp
-from ledgerline.operators.cleaning import clean_feed
-from ledgerline.operators.dedupe import keep_first, union_sources
-from ledgerline.plans.silver import silver_order, to_silver
-from ledgerline.sources.feeds import FEED_A, FEED_B
-
-WINNERS = "winners"
-MONTHLY_DELTAS = "monthly_deltas"
-
-
-def stacked_stream(feed_a: DataFrame, feed_b: DataFrame, department_map: DataFrame,
-                   region_map: DataFrame) -> DataFrame:
-    """Cleaned rows of both feed streams with their source rank."""
-    return union_sources([(clean_feed(feed_a, FEED_A), FEED_A.rank),
-                          (clean_feed(feed_b, FEED_B, department_map, region_map), FEED_B.rank)])
-
+from ledgerline.plans.silver import defect_counts, quality_report
+from ledgerline.sources.silver_table import SilverTable, read_or_empty
+from ledgerline.streaming.feeds import annotated_stream, start
 
-def _read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A batch-partitioned log folder read back with ``schema``; empty before the first batch."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException as error:  # the folder does not exist before the first batch
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-
-def _contributions(rows: DataFrame, sign: int) -> DataFrame:
-    s = to_silver(rows)
-    return s.select(month_bucket("order_date").alias("month"), F.lit(sign).cast("long").alias("rows"),
-                    (F.col("order_id").isNotNull().cast("long") * sign).alias("orders"),
-                    (F.coalesce(F.col("line_total_inr"), F.lit(0)).cast("decimal(28,2)") * sign).alias("revenue"))
+COUNTS = ("raw_rows", "cleaned_rows", "bad_dates", "missing_quantity", "missing_region", "unmapped_department")
+COUNTERS = T.StructType([T.StructField("batch", T.LongType()), T.StructField("source", T.StringType())]
+                        + [T.StructField(name, T.LongType()) for name in COUNTS])
 
 
 class SilverStream:
-    """A streaming silver table stored under ``store`` with its checkpoint under ``checkpoint``."""
+    """A silver table under ``store``, fed by a stream with its checkpoint under ``checkpoint``."""
 
     def __init__(self, spark: SparkSession, store: str, checkpoint: str):
         self.spark = spark
         self.store = store.rstrip("/")
         self.checkpoint = checkpoint.rstrip("/")
-        self._winner_schema = None
+        self.table = SilverTable(spark, f"{self.store}/silver")
 
     def start(self, feed_a: DataFrame, feed_b: DataFrame, department_map: DataFrame, region_map: DataFrame,
               available_now: bool = True) -> StreamingQuery:
-        """Start (or resume from the checkpoint) the stream; with ``available_now`` it stops when caught up."""
-        stacked = stacked_stream(feed_a, feed_b, department_map, region_map)
-        winners = keep_first(stacked)
-        self._winner_schema = winners.schema
-        writer = (winners.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
-                  .foreachBatch(self._sink))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-        return writer.start()
-
-    def _sink(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new_rows = batch.select(*self._winner_schema.fieldNames())
-        keys = new_rows.select(F.col("order_id").alias("_new_id"))
-        log = self._log(spark).where(F.col("batch") < batch_id)
-        touched = log.join(keys, log["order_id"].eqNullSafe(keys["_new_id"]), "left_semi").drop("batch")
-        displaced = keep_first(touched)
-        delta = _contributions(new_rows, 1).unionByName(_contributions(displaced, -1))
-        monthly = delta.groupBy("month").agg(F.sum("rows").alias("rows"), F.sum("orders").alias("orders"),
-                                             F.sum("revenue").alias("revenue"))
-        # Deltas are computed before the winners are logged, so a replayed
-        # batch sees the same prior state and rewrites the same two folders.
-        monthly.write.mode("overwrite").parquet(f"{self.store}/{MONTHLY_DELTAS}/batch={batch_id}")
-        new_rows.write.mode("overwrite").parquet(f"{self.store}/{WINNERS}/batch={batch_id}")
+        """Start the stream, or resume it from its checkpoint; with ``available_now`` it stops when caught up."""
+        rows = annotated_stream(feed_a, feed_b, department_map, region_map)
+        return start(rows.writeStream.option("checkpointLocation", self.checkpoint).foreachBatch(self.add_batch), available_now)
 
-    def _log(self, spark: SparkSession) -> DataFrame:
-        schema = T.StructType(list(self._winner_schema.fields) + [T.StructField("batch", T.LongType())])
-        return _read_log(spark, f"{self.store}/{WINNERS}", schema)
-
-    def winners(self) -> DataFrame:
-        """Current keep-first rows, with source_rank and ingest_seq."""
-        return keep_first(self._log(self.spark).drop("batch"))
+    def add_batch(self, batch: DataFrame, number: int) -> None:
+        batch = batch.persist(StorageLevel.DISK_ONLY)
+        counts = batch.groupBy(F.col("source_company").alias("source")).agg(*defect_counts())
+        counts.withColumn("batch", F.lit(number).cast("long")).coalesce(1).write.mode("append").parquet(f"{self.store}/counters")
+        self.table.merge(batch.where("kept"))
+        batch.unpersist()
 
     def silver(self) -> DataFrame:
         """The silver table as of the last completed batch, in its stored order."""
-        return silver_order(to_silver(self.winners()))
+        return self.table.silver()
 
     def monthly_revenue(self) -> DataFrame:
-        """The monthly revenue table as of the last completed batch, from the logged deltas."""
-        schema = T.StructType([T.StructField("month", T.StringType()), T.StructField("rows", T.LongType()),
-                               T.StructField("orders", T.LongType()),
-                               T.StructField("revenue", T.DecimalType(38, 2)), T.StructField("batch", T.LongType())])
-        log = _read_log(self.spark, f"{self.store}/{MONTHLY_DELTAS}", schema)
-        t = log.groupBy("month").agg(F.sum("rows").alias("_rows"), F.sum("orders").cast("long").alias("total_orders"),
-                                     F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("total_revenue_inr"))
-        t = t.where(F.col("_rows") > 0)
-        return t.select("month", "total_orders", "total_revenue_inr",
-                        ratio_2dp("total_revenue_inr", "total_orders").alias("avg_order_value_inr")).orderBy("month")
+        """The monthly revenue table as of the last completed batch."""
+        return self.table.monthly_revenue()
+
+    def quality_report(self) -> DataFrame:
+        """The cleaning log over all rows streamed so far: (source, metric, value)."""
+        counted = read_or_empty(self.spark, f"{self.store}/counters", COUNTERS).distinct()
+        return quality_report(counted.groupBy("source").agg(*[F.sum(name).alias(name) for name in COUNTS]), self.table.rows())

@@ -1,36 +1,46 @@
 """Daily revenue by order date that closes each day after a lateness allowance.
 
-Cleaned rows of both feeds are stamped with their order date as event time.
-The watermark trails the latest order date seen by ``allowance``; a day's
-window is emitted once (append mode) when the watermark passes its end, and
-rows for an already-closed day are dropped as late by Spark. Days still open
-when the stream stops are not emitted. Keep-first is not applied here: a
-closed day cannot be revised, so this is the fast, final-once daily series,
-while ``SilverStream`` keeps the revisable silver table.
+Cleaned rows of both feeds are stamped with their order date. The watermark
+trails the latest one by ``allowance``; once it passes a day's end the day is
+written for good, and rows that arrive for it later are dropped. A replayed
+row counts once. No line can be sold after it was received, so a row dated
+later is stamped with its arrival: one mistyped year then closes no day early,
+and the row counts once its own date has closed.
+
+Keep-first is not applied: a closed day cannot be revised. ``SilverStream``
+keeps the revisable table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.operators.aggregates import orders_count, revenue_sum
+from ledgerline.functions.dates import utc_date
+from ledgerline.operators.aggregates import attach_one_row, revenue_sum
 from ledgerline.plans.silver import line_total
-from ledgerline.streaming.silver_stream import stacked_stream
+from ledgerline.sources.silver_table import read_or_empty
+from ledgerline.streaming.feeds import annotated_stream, start
 
 DEFAULT_ALLOWANCE = "7 days"
 
+DAILY = T.StructType([
+    T.StructField("closed", T.DateType()), T.StructField("order_date", T.DateType()), T.StructField("orders", T.LongType()),
+    T.StructField("units", T.LongType()), T.StructField("revenue", T.DecimalType(28, 2)),
+])
+
 
-def daily_revenue_closing(stacked: DataFrame, allowance: str = DEFAULT_ALLOWANCE) -> DataFrame:
-    rows = (stacked.where(F.col("order_date").isNotNull())
-            .withColumn("event_time", F.col("order_date").cast("timestamp"))
-            .withColumn("line_total_inr", line_total()))
-    daily = rows.withWatermark("event_time", allowance).groupBy(F.window("event_time", "1 day")).agg(
-        orders_count().alias("total_orders"), F.sum("quantity").cast("long").alias("total_units_sold"),
-        revenue_sum().alias("total_revenue_inr"))
-    return daily.select(F.to_date(F.col("window.start")).alias("order_date"), "total_orders", "total_units_sold",
-                        "total_revenue_inr")
+def daily_revenue_closing(rows: DataFrame, allowance: str = DEFAULT_ALLOWANCE) -> DataFrame:
+    """Sums per closed day and order date from annotated rows; they differ only for rows dated after their arrival."""
+    dated = rows.where("kept and order_date is not null").select(
+        "source_rank", "ingest_seq", "order_id", "order_date", "quantity", line_total().alias("line_total_inr"),
+        F.least("order_date", utc_date("received_at")).cast("timestamp").alias("event_time"))
+    once = dated.withWatermark("event_time", allowance).dropDuplicates(["source_rank", "ingest_seq", "event_time"])
+    daily = once.groupBy(F.window("event_time", "1 day"), "order_date").agg(
+        F.count("order_id").alias("orders"), F.sum("quantity").alias("units"), F.sum("line_total_inr").alias("revenue"))
+    return daily.select(F.to_date("window.start").alias("closed"), "order_date", "orders", "units", "revenue")
 
 
 class ClosingDailyRevenue:
@@ -42,11 +52,14 @@ class ClosingDailyRevenue:
 
     def start(self, feed_a: DataFrame, feed_b: DataFrame, department_map: DataFrame, region_map: DataFrame,
               available_now: bool = True) -> StreamingQuery:
-        daily = daily_revenue_closing(stacked_stream(feed_a, feed_b, department_map, region_map), self.allowance)
-        writer = (daily.writeStream.outputMode("append").format("parquet").option("path", f"{self.store}/daily")
-                  .option("checkpointLocation", self.checkpoint))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-        return writer.start()
+        daily = daily_revenue_closing(annotated_stream(feed_a, feed_b, department_map, region_map), self.allowance)
+        return start(daily.writeStream.outputMode("append").format("parquet").option("path", f"{self.store}/daily")
+                     .option("checkpointLocation", self.checkpoint), available_now)
 
     def closed_days(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.store}/daily")
+        """(order_date, total_orders, total_units_sold, total_revenue_inr) of every day that is closed."""
+        daily = read_or_empty(self.spark, f"{self.store}/daily", DAILY)
+        closed = attach_one_row(daily, daily.agg(F.max("closed").alias("_last"))).where(F.col("order_date") <= F.col("_last"))
+        return closed.groupBy("order_date").agg(
+            F.sum("orders").alias("total_orders"), F.sum("units").alias("total_units_sold"),
+            revenue_sum("revenue").alias("total_revenue_inr"))
