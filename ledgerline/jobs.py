@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import sketches
-from ledgerline.operators.classifier import suggest_unmapped_categories
+from ledgerline.operators.classifier import named_categories, suggest_unmapped_categories
 from ledgerline.operators.matching import match_products
 from ledgerline.operators.trend import category_revenue_trend_fit as fit_category_trends
 from ledgerline.plans import analytics, audits, gold, history, merchandising, reports
@@ -442,10 +442,11 @@ def category_revenue_trend_fit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unmapped_department_classifier(spark: SparkSession, base: str) -> DataFrame:
-    return suggest_unmapped_categories(_silver(spark, base))
+    run = sales_run(spark, base)
+    if not run.has("named_categories"):
+        run.store("named_categories", named_categories(run.silver()))
+    return suggest_unmapped_categories(run.stored("named_categories"))
 
 
 def product_matching_across_feeds(spark: SparkSession, base: str) -> DataFrame:
-    sources = load_sources(spark, base)
-    names = silver_plans.stacked(sources).select("source_company", "product_name")
-    return match_products(names.where(F.col("product_name").isNotNull() & (F.col("product_name") != "")))
+    return match_products(audits.product_names(load_sources(spark, base)), F.col("rows"))

@@ -45,15 +45,3 @@ def keep_first(df: DataFrame, key: str = "order_id", order: tuple[str, ...] = OR
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in (*order, *rest)]).select(
         *df.columns
     )
-
-
-def losers(df: DataFrame, kept: DataFrame, key: str = "order_id") -> DataFrame:
-    """Rows of ``df`` that keep-first did not choose, with the chosen row's columns prefixed ``kept_``.
-
-    The join is null-safe so the null-id group is handled like any other id.
-    The join is on a key with one row on the ``kept`` side, so it cannot fan out.
-    """
-    k = kept.select(*[F.col(c).alias(f"kept_{c}") for c in kept.columns])
-    joined = df.join(k, df[key].eqNullSafe(k[f"kept_{key}"]), "inner")
-    is_kept = (F.col("source_rank") == F.col("kept_source_rank")) & (F.col("ingest_seq") == F.col("kept_ingest_seq"))
-    return joined.where(~is_kept)

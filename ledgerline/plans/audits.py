@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import month_label, parse_feed_date, utc_date
 from ledgerline.functions.numbers import parse_number, r2, truncate_to_long
 from ledgerline.functions.text import is_missing_token, is_missing_text, strip_unicode
-from ledgerline.operators.dedupe import losers
 from ledgerline.operators.lookup import bounded_broadcast, map_values
 from ledgerline.sources.feeds import FEED_A, FEED_B, FEEDS, FeedSpec
 from ledgerline.sources.tables import SourceTables
@@ -40,14 +39,19 @@ def _delivered_missing(c, spec: FeedSpec):
     return is_missing_text(c) if spec.tokens_are_missing else c.isNull()
 
 
-def parse_order_dates(sources: SourceTables) -> DataFrame:
+def _order_dates(sources: SourceTables, *also: str) -> DataFrame:
+    """Every delivered line's date as written and as parsed; ``also`` names columns to carry along."""
     parts = []
     for spec in FEEDS:
         raw = F.col(spec.raw("order_date"))
         parsed = parse_feed_date(F.when(~_delivered_missing(raw, spec), raw), spec.date_order)
         parts.append(distinct_lines(sources.feed(spec)).select(
-            F.lit(spec.label).alias("source"), "ingest_seq", raw.alias("raw_date"), parsed.alias("order_date")))
-    return _union(parts).withColumn("is_bad", F.col("order_date").isNull())
+            F.lit(spec.label).alias("source"), "ingest_seq", raw.alias("raw_date"), parsed.alias("order_date"), *also))
+    return _union(parts)
+
+
+def parse_order_dates(sources: SourceTables) -> DataFrame:
+    return _order_dates(sources).withColumn("is_bad", F.col("order_date").isNull())
 
 
 def coerce_quantities(sources: SourceTables) -> DataFrame:
@@ -91,6 +95,18 @@ def trim_product_names(sources: SourceTables) -> DataFrame:
     return _union(parts)
 
 
+def product_names(sources: SourceTables) -> DataFrame:
+    """(source_company, product_name, rows): names on lines with a usable quantity, trimmed once per distinct name."""
+    parts = []
+    for spec in FEEDS:
+        name, quantity = (F.col(spec.raw(c)) for c in ("product_name", "quantity"))
+        used = sources.feed(spec).where(~_delivered_missing(name, spec) & truncate_to_long(parse_number(quantity)).isNotNull())
+        parts.append(used.groupBy(name.alias("raw_name"))
+                     .agg(F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(spec.label).alias("source_company"), strip_unicode("raw_name").alias("product_name"), "rows"))
+    return _union(parts).where("product_name <> ''")
+
+
 def convert_unit_prices(sources: SourceTables) -> DataFrame:
     parts = []
     for spec in FEEDS:
@@ -103,12 +119,9 @@ def convert_unit_prices(sources: SourceTables) -> DataFrame:
 
 
 def late_arrival_profile(sources: SourceTables) -> DataFrame:
-    dates = parse_order_dates(sources).where(F.col("order_date").isNotNull())
-    arrivals = _union([distinct_lines(sources.feed(s)).select(F.lit(s.label).alias("source"), "ingest_seq",
-                                                              "received_at") for s in FEEDS])
-    j = dates.join(arrivals, ["source", "ingest_seq"])
-    j = j.withColumn("delay_days", F.datediff(utc_date("received_at"), F.col("order_date")))
-    return j.groupBy("source", month_label("order_date").alias("month")).agg(
+    dated = _order_dates(sources, "received_at").where(F.col("order_date").isNotNull())
+    dated = dated.withColumn("delay_days", F.datediff(utc_date("received_at"), F.col("order_date")))
+    return dated.groupBy("source", month_label("order_date").alias("month")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("delay_days") > 7).alias("rows_late"),
         F.count_if(F.col("delay_days") > 30).alias("rows_very_late"),
         F.max("delay_days").cast("int").alias("max_delay_days"))
@@ -209,12 +222,21 @@ def duplicate_order_audit(stacked: DataFrame, kept: DataFrame) -> DataFrame:
 
 def dedupe_line_loss(stacked: DataFrame, kept: DataFrame) -> DataFrame:
     """Rows keep-first dropped, per company: how many, how many were other products, their revenue."""
-    lost = losers(stacked.dropDuplicates(["source_rank", "ingest_seq"]), kept)
-    other = ~F.col("product_name").eqNullSafe(F.col("kept_product_name"))
-    total = r2(F.col("quantity") * F.col("unit_price_inr"))
-    return lost.groupBy("source_company").agg(
-        F.count(F.lit(1)).alias("dropped_rows"), F.count_if(other).alias("dropped_other_product"),
-        F.coalesce(F.sum(total.cast("decimal(18,2)")), F.lit(0)).cast("double").alias("dropped_revenue_inr"))
+    total = F.coalesce(r2(F.col("quantity") * F.col("unit_price_inr")).cast("decimal(18,2)"), F.lit(0))
+    # Added up by product first, so an id on very many rows (the missing one, say) joins as a few sums.
+    lines = stacked.dropDuplicates(["source_rank", "ingest_seq"]).groupBy("order_id", "source_company", "product_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(total).alias("revenue"))
+    k = kept.select("order_id", "source_company", "product_name", total.alias("revenue")).alias("k")
+    joined = lines.alias("l").join(k, F.col("l.order_id").eqNullSafe(F.col("k.order_id")))
+    same_product = F.col("l.product_name").eqNullSafe(F.col("k.product_name"))
+    holds_kept = same_product & (F.col("l.source_company") == F.col("k.source_company"))
+    lost = joined.select(
+        "l.source_company", (F.col("rows") - holds_kept.cast("long")).alias("rows"),
+        F.when(same_product, 0).otherwise(F.col("rows")).alias("other"),
+        (F.col("l.revenue") - F.when(holds_kept, F.col("k.revenue")).otherwise(0)).alias("revenue"))
+    return lost.where("rows > 0").groupBy("source_company").agg(
+        F.sum("rows").alias("dropped_rows"), F.sum("other").alias("dropped_other_product"),
+        F.sum("revenue").cast("double").alias("dropped_revenue_inr"))
 
 
 def basket_size_distribution(stacked: DataFrame) -> DataFrame:
