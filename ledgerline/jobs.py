@@ -449,4 +449,4 @@ def unmapped_department_classifier(spark: SparkSession, base: str) -> DataFrame:
 
 
 def product_matching_across_feeds(spark: SparkSession, base: str) -> DataFrame:
-    return match_products(audits.product_names(load_sources(spark, base)), F.col("rows"))
+    return match_products(audits.product_names(load_sources(spark, base)), "rows")

@@ -41,14 +41,14 @@ def identity_parts(name: Column) -> dict[str, Column]:
     }
 
 
-def match_products(names: DataFrame, rows: Column = F.lit(1)) -> DataFrame:
-    """Group (source_company, product_name) rows into shared identities; ``rows`` says how many sales rows each stands for.
+def match_products(names: DataFrame, rows: str = "1") -> DataFrame:
+    """Group (source_company, product_name) rows into shared identities; ``rows`` is an expression for how many sales rows each stands for.
 
     Returns one row per distinct (source_company, product_name): its rows,
     brand, item, pack size and unit, ``product_key`` (null when the name does
     not parse), ``companies`` selling that key and ``names_in_key``.
     """
-    per_name = names.groupBy("source_company", "product_name").agg(F.sum(rows).alias("rows"))
+    per_name = names.groupBy("source_company", "product_name").agg(F.sum(F.expr(rows)).alias("rows"))
     parts = identity_parts(F.col("product_name"))
     keyed = per_name.select("*", *[c.alias(k) for k, c in parts.items()])
     key = F.when(F.col("item").isNotNull() & (F.col("item") != ""),
