@@ -50,3 +50,13 @@ def test_pipeline_keeps_columns_and_handles_odd_rows(spark, odd, none, data_root
             result = corpus_pipeline.store(stage(spark, docs, f"{data_root}/sf0.001"), "test")
             assert result.columns == docs.columns or name == "packing"
             docs = result
+
+
+def test_a_final_dot_changes_no_host(spark):
+    at = datetime(2024, 1, 2)
+    changes = spark.createDataFrame([("ads", "bad.example", True, datetime(2024, 1, 1)), ("spam", "Worse.example.", True, datetime(2024, 1, 1))],
+                                    "list string, entry string, listed boolean, changed_at timestamp")
+    urls = ["http://bad.example./", "http://www.bad.example.:80/a", "http://worse.example/", "http://good.example./", "http://./"]
+    captures = spark.createDataFrame([(u, at) for u in urls], "url string, fetched_at timestamp")
+    assert {r.url: r.lists for r in url_lists.filter_captures(captures, changes).collect()} == {
+        urls[0]: ["ads"], urls[1]: ["ads"], urls[2]: ["spam"], urls[3]: [], urls[4]: []}
