@@ -12,6 +12,9 @@ from ledgerline.llm.rows import LOCATOR, located
 
 HOST = r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 
+#: Parts that the captures of one host are dealt to.
+SHARES = 32
+
 
 def host_name(name: Column | str) -> Column:
     """Lower case, without white space around it or the dot that may end a full host name."""
@@ -48,5 +51,8 @@ def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     at = F.col("fetched_at")
     active = F.filter("spans", lambda s: (s["since"] <= at) & (s["until"].isNull() | (at < s["until"])))
     lists = F.array_sort(F.array_distinct(F.transform(F.coalesce(active, F.array()), lambda s: s["list"])))
-    matched = rows.join(spans, "host", "left").withColumn("lists", lists)
+    # Every listed host goes to each share of its captures, so that one host's captures never meet in one task.
+    spans = spans.withColumn("at_row", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).cast("long"))
+    dealt = rows.withColumn("at_row", F.pmod("at_row", F.lit(SHARES)))
+    matched = dealt.join(spans, ["host", "at_row"], "left").withColumn("lists", lists)
     return matched.withColumn("blocked", F.size("lists") > 0).drop("host", "spans", *LOCATOR)
