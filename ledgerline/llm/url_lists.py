@@ -52,7 +52,7 @@ def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     active = F.filter("spans", lambda s: (s["since"] <= at) & (s["until"].isNull() | (at < s["until"])))
     lists = F.array_sort(F.array_distinct(F.transform(F.coalesce(active, F.array()), lambda s: s["list"])))
     # Every listed host goes to each share of its captures, so that one host's captures never meet in one task.
-    spans = spans.withColumn("at_row", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).cast("long"))
+    spans = spans.withColumn("at_row", F.explode(F.expr(f"sequence(0L, {SHARES - 1}L)")))
     dealt = rows.withColumn("at_row", F.pmod("at_row", F.lit(SHARES)))
     matched = dealt.join(spans, ["host", "at_row"], "left").withColumn("lists", lists)
     return matched.withColumn("blocked", F.size("lists") > 0).drop("host", "spans", *LOCATOR)
