@@ -118,3 +118,22 @@ def test_resends_leave_out_lines_without_id_or_name(spark, data_root):
     sources = replace(load_sources(spark, f"{data_root}/sf0.001"), feed_a=feed(FEED_A), feed_b=feed(FEED_B))
     found = Counter(r.source for r in audits.conflicting_resends(sources).collect())
     assert found == {"Company A": 1, "Company B": 4}
+
+
+def test_several_tasks_read_one_json_array(spark, tmp_path):
+    """Made-up records, some with braces in their names or with lists, one damaged on purpose; blocks end anywhere."""
+    names = ["Tea", "Tea {loose}, {", "{} \"a\"", "}, {", "Salt\n{1kg}"]
+    records = [{"transactionId": f"B-{i}", "itemName": names[i % 5], "qtySold": i, "ingest_seq": i} for i in range(60)]
+    text = json.dumps(records, indent=2)
+    (tmp_path / "plain.json").write_text(text.replace('"B-30"', "B-30"))
+    (tmp_path / "lists.json").write_text(json.dumps([{"transactionId": "B-60", "lines": [{"itemName": "x"}, {"itemName": "y"}], "ingest_seq": 60}], indent=2))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        found = feed_files.json_records(spark, str(tmp_path), FEED_B)
+        assert len({r.block for r in found.select("_place.at.block", "transactionId").collect()}) > 4
+        rows = feed_files.whole_records(found, FEED_B).collect()
+        assert sorted((r.ingest_seq, r.itemName) for r in rows) == [(i, names[i % 5]) for i in range(60) if i != 30] + [(60, None)]
+        assert [r.text[:40].split() for r in feed_files.malformed(found).collect()] == [["{", '"transactionId":', "B-30,", '"itemNa']]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
