@@ -137,3 +137,9 @@ def test_several_tasks_read_one_json_array(spark, tmp_path):
         assert [r.text[:40].split() for r in feed_files.malformed(found).collect()] == [["{", '"transactionId":', "B-30,", '"itemNa']]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_kept_rows_are_built_without_silver(spark, data_root):
+    run = SalesRun(spark, f"{data_root}/sf0.001", session_workspace(spark))
+    assert run.kept().count() > 0
+    assert set(run.current) == {"kept"}
