@@ -68,7 +68,9 @@ def order_line_history(sources: SourceTables) -> DataFrame:
     one instant form one state, which replaces the state before it; equal successive states are one version.
     """
     line = ["source_company", "order_id", "product_name"]
-    named = arrivals(sources).where(~is_missing_text("order_id") & ~is_missing_text("product_name")).dropDuplicates(["source_rank", "ingest_seq"])
+    named = arrivals(sources).where(~is_missing_text("order_id") & ~is_missing_text("product_name"))
+    # Dealt once by order line: copies (which are equal), states and versions all find their rows together.
+    named = named.select(*line, "source_rank", "ingest_seq", "received_at", "order_date", "quantity", "unit_price_inr").repartition(*line).distinct()
     states = named.groupBy(*line, "received_at").agg(
         F.min("order_date").alias("order_date"), F.sum("quantity").alias("units"),
         F.coalesce(F.sum(line_total()), F.lit(0)).cast("decimal(28,2)").alias("revenue_inr"))

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from ledgerline import jobs
-from ledgerline.plans import audits
+from ledgerline.plans import audits, history
 from ledgerline.plans.runs import DeliveredRun, SalesRun, sales_run
 from ledgerline.sources import feed_files, warehouse
 from ledgerline.sources.feeds import FEED_A, FEED_B
@@ -143,3 +143,9 @@ def test_kept_rows_are_built_without_silver(spark, data_root):
     run = SalesRun(spark, f"{data_root}/sf0.001", session_workspace(spark))
     assert run.kept().count() > 0
     assert set(run.current) == {"kept"}
+
+
+def test_order_lines_are_shuffled_once(spark, data_root):
+    sources = load_sources(spark, f"{data_root}/sf0.001")
+    for found, shuffles in ((history.order_line_history(sources), 1),):
+        assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == shuffles
