@@ -6,8 +6,9 @@ order lines deduplication discarded. They read the raw tables (or the stacked
 cleaned rows) directly and are plain aggregates and equi-joins.
 
 Rows that share ``ingest_seq`` within a feed are copies of one delivered row,
-so "distinct lines" are taken with ``dropDuplicates(["ingest_seq"])``: any
-copy is the same row, and the dedupe combines map-side like any aggregate.
+so "distinct lines" are the distinct rows of the columns that an audit needs:
+any copy is the same row. Spark hashes such rows and combines them map-side,
+where picking one row per ``ingest_seq`` would sort the whole feed.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def distinct_lines(raw: DataFrame) -> DataFrame:
-    """One row per delivered line (copies sharing ``ingest_seq`` collapse to one)."""
-    return raw.dropDuplicates(["ingest_seq"])
+def distinct_lines(raw: DataFrame, *columns: str) -> DataFrame:
+    """``ingest_seq`` and the named columns, one row per delivered line (copies sharing ``ingest_seq`` collapse to one)."""
+    return raw.select(*dict.fromkeys(["ingest_seq", *columns])).distinct()
 
 
 def _delivered_missing(c, spec: FeedSpec):
@@ -45,7 +46,7 @@ def _order_dates(sources: SourceTables, *also: str) -> DataFrame:
     for spec in FEEDS:
         raw = F.col(spec.raw("order_date"))
         parsed = parse_feed_date(F.when(~_delivered_missing(raw, spec), raw), spec.date_order)
-        parts.append(distinct_lines(sources.feed(spec)).select(
+        parts.append(distinct_lines(sources.feed(spec), spec.raw("order_date"), *also).select(
             F.lit(spec.label).alias("source"), "ingest_seq", raw.alias("raw_date"), parsed.alias("order_date"), *also))
     return _union(parts)
 
@@ -58,7 +59,7 @@ def coerce_quantities(sources: SourceTables) -> DataFrame:
     parts = []
     for spec in FEEDS:
         raw = F.col(spec.raw("quantity"))
-        parts.append(distinct_lines(sources.feed(spec)).select(
+        parts.append(distinct_lines(sources.feed(spec), spec.raw("quantity")).select(
             F.lit(spec.label).alias("source"), "ingest_seq", raw.alias("raw_quantity"),
             parse_number(raw).alias("number")))
     q = _union(parts).withColumn("quantity", truncate_to_long("number"))
@@ -144,8 +145,10 @@ def cross_feed_id_collisions(sources: SourceTables) -> DataFrame:
 def conflicting_resends(sources: SourceTables) -> DataFrame:
     parts = []
     for spec in FEEDS:
-        oid, name, qty = (F.col(spec.raw(k)) for k in ("order_id", "product_name", "quantity"))
-        lines = distinct_lines(sources.feed(spec)).where(
+        columns = [spec.raw(k) for k in ("order_id", "product_name", "quantity")]
+        oid, name, qty = map(F.col, columns)
+        # Dealt once by order line, all that follows finds its rows together.
+        lines = distinct_lines(sources.feed(spec).repartition(*columns[:2]), *columns, "received_at").where(
             ~_delivered_missing(oid, spec) & ~_delivered_missing(name, spec)).select(
             oid.alias("order_id"), name.alias("product_name"), qty.alias("quantity"), "ingest_seq", "received_at")
         g = lines.groupBy("order_id", "product_name").agg(
@@ -197,7 +200,7 @@ def rejected_rows(sources: SourceTables) -> DataFrame:
     parts = []
     for spec in FEEDS:
         raw = F.col(spec.raw("quantity"))
-        lines = distinct_lines(sources.feed(spec))
+        lines = distinct_lines(sources.feed(spec), spec.raw("order_id"), spec.raw("quantity"), "received_at")
         rejected = lines.where(truncate_to_long(parse_number(raw)).isNull())
         reason = F.when(_delivered_missing(raw, spec), F.lit("missing_quantity")).otherwise(F.lit("invalid_quantity"))
         parts.append(rejected.select(F.lit(spec.label).alias("source"), "ingest_seq",
@@ -240,6 +243,6 @@ def dedupe_line_loss(stacked: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def basket_size_distribution(stacked: DataFrame) -> DataFrame:
-    lines = stacked.where(F.col("order_id").isNotNull()).dropDuplicates(["source_rank", "ingest_seq"])
+    lines = distinct_lines(stacked.where(F.col("order_id").isNotNull()), "source_rank", "source_company", "order_id")
     per_order = lines.groupBy("source_company", "order_id").agg(F.count(F.lit(1)).cast("int").alias("lines"))
     return per_order.groupBy("source_company", "lines").agg(F.count(F.lit(1)).alias("orders"))

@@ -147,5 +147,5 @@ def test_kept_rows_are_built_without_silver(spark, data_root):
 
 def test_order_lines_are_shuffled_once(spark, data_root):
     sources = load_sources(spark, f"{data_root}/sf0.001")
-    for found, shuffles in ((history.order_line_history(sources), 1),):
+    for found, shuffles in ((history.order_line_history(sources), 1), (audits.conflicting_resends(sources), 2)):
         assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == shuffles
