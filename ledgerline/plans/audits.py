@@ -227,8 +227,9 @@ def dedupe_line_loss(stacked: DataFrame, kept: DataFrame) -> DataFrame:
     """Rows keep-first dropped, per company: how many, how many were other products, their revenue."""
     total = F.coalesce(r2(F.col("quantity") * F.col("unit_price_inr")).cast("decimal(18,2)"), F.lit(0))
     # Added up by product first, so an id on very many rows (the missing one, say) joins as a few sums.
-    lines = stacked.dropDuplicates(["source_rank", "ingest_seq"]).groupBy("order_id", "source_company", "product_name").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(total).alias("revenue"))
+    # Dealt by product, copies and sums need no further shuffle, and a frequent id is spread.
+    once = distinct_lines(stacked.repartition("order_id", "source_company", "product_name"), "source_rank", "order_id", "source_company", "product_name", "quantity", "unit_price_inr")
+    lines = once.groupBy("order_id", "source_company", "product_name").agg(F.count(F.lit(1)).alias("rows"), F.sum(total).alias("revenue"))
     k = kept.select("order_id", "source_company", "product_name", total.alias("revenue")).alias("k")
     joined = lines.alias("l").join(k, F.col("l.order_id").eqNullSafe(F.col("k.order_id")))
     same_product = F.col("l.product_name").eqNullSafe(F.col("k.product_name"))

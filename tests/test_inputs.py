@@ -9,8 +9,10 @@ import pandas as pd
 import pytest
 
 from ledgerline import jobs
+from ledgerline.operators.dedupe import keep_first
 from ledgerline.plans import audits, history
 from ledgerline.plans.runs import DeliveredRun, SalesRun, sales_run
+from ledgerline.plans.silver import stacked
 from ledgerline.sources import feed_files, warehouse
 from ledgerline.sources.feeds import FEED_A, FEED_B
 from ledgerline.sources.tables import INPUT_TABLES, load_sources
@@ -149,3 +151,9 @@ def test_order_lines_are_shuffled_once(spark, data_root):
     sources = load_sources(spark, f"{data_root}/sf0.001")
     for found, shuffles in ((history.order_line_history(sources), 1), (audits.conflicting_resends(sources), 2)):
         assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == shuffles
+
+
+def test_line_loss_deals_no_rows_for_their_copies(spark, data_root):
+    lines = stacked(load_sources(spark, f"{data_root}/sf0.001"))
+    plan = audits.dedupe_line_loss(lines, keep_first(lines))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(source_rank" not in plan and "hashpartitioning(ingest_seq" not in plan
