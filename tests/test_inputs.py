@@ -153,6 +153,27 @@ def test_order_lines_are_shuffled_once(spark, data_root):
         assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == shuffles
 
 
+def test_several_tasks_read_one_csv_file(spark, tmp_path):
+    """Made-up rows; a file with line breaks in its fields is still read whole."""
+    names = ["Tea", 'Tea "loose", best', "", "5\" nails"]
+    rows = pd.DataFrame([{c: None for c in FEED_A.text_schema().fieldNames()} | {"order_id": f"A-{i}", "product_name": names[i % 4], "ingest_seq": i} for i in range(90)])
+    rows[:60].to_csv(tmp_path / "lines.csv", index=False)
+    rows[60:].replace("Tea", "Tea\nloose").to_csv(tmp_path / "breaks.csv", index=False)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        found = feed_files.read_csv_feed(spark, str(tmp_path), FEED_A, in_file_order=True)
+        read = sorted(found.collect(), key=lambda r: r.ingest_seq)
+        blocks = {(r.ingest_seq["at"].name, r.ingest_seq["at"].block) for r in read}
+        assert len({b for b in blocks if b[0] == "lines.csv"}) > 2 and len({b for b in blocks if b[0] == "breaks.csv"}) == 1
+        names[2] = None
+        expected = [(f"A-{i}", names[i % 4]) for i in range(60)]
+        assert [(r.order_id, r.product_name) for r in read if r.ingest_seq["at"].name == "lines.csv"] == expected
+        assert [r.product_name for r in read if r.order_id == "A-60"] == ["Tea\nloose"]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_line_loss_deals_no_rows_for_their_copies(spark, data_root):
     lines = stacked(load_sources(spark, f"{data_root}/sf0.001"))
     plan = audits.dedupe_line_loss(lines, keep_first(lines))._jdf.queryExecution().executedPlan().toString()
