@@ -51,7 +51,8 @@ def match_products(names: DataFrame, rows: str = "1") -> DataFrame:
     per_name = names.groupBy("source_company", "product_name").agg(F.sum(F.expr(rows)).alias("rows"))
     parts = identity_parts(F.col("product_name"))
     keyed = per_name.select("*", *[c.alias(k) for k, c in parts.items()])
-    key = F.when(F.col("item").isNotNull() & (F.col("item") != ""),
+    # Tied to the sum, the key is made once per name; else Spark would also make it on every row, to leave out nulls early.
+    key = F.when(F.col("rows").isNotNull() & F.col("item").isNotNull() & (F.col("item") != ""),
                  F.concat_ws("|", "item", F.format_number("pack_size", 3), "pack_unit"))
     keyed = keyed.withColumn("product_key", key)
     groups = keyed.where(F.col("product_key").isNotNull()).groupBy("product_key").agg(

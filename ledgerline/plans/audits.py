@@ -105,7 +105,8 @@ def product_names(sources: SourceTables) -> DataFrame:
         parts.append(used.groupBy(name.alias("raw_name"))
                      .agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(spec.label).alias("source_company"), strip_unicode("raw_name").alias("product_name"), "rows"))
-    return _union(parts).where("product_name <> ''")
+    # Tied to the count, the condition is checked once per name and not on every row.
+    return _union(parts).where("if(rows > 0, product_name <> '', false)")
 
 
 def convert_unit_prices(sources: SourceTables) -> DataFrame:

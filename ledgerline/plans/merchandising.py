@@ -21,14 +21,17 @@ YEAR = 12
 def company_price_gap(silver: DataFrame) -> DataFrame:
     """Mean unit prices of both companies for every item and pack size that both sell.
 
-    A name's first word is its brand, the rest the item; case and spacing don't matter. Brands are
-    aggregated first, so an item's rows never meet in one task.
+    A name's first word is its brand, the rest the item; case and spacing don't matter. Names and brands are
+    aggregated first, so a name is split once and an item's rows never meet in one task.
     """
     words = F.array_remove(F.split(F.lower("product_name"), f"[{WHITESPACE_CHARS}]+"), "")
-    priced = silver.where("product_name is not null and unit_price_inr is not null").withColumn("words", words).where("size(words) > 1")
+    names = silver.where("product_name is not null and unit_price_inr is not null").groupBy("source_company", "product_name").agg(
+        F.sum("unit_price_inr").alias("prices"), F.count(F.lit(1)).alias("rows"))
+    # Tied to the count, the condition is not checked on every row.
+    priced = names.withColumn("words", words).where("if(rows > 0, size(words) > 1, false)")
     brands = priced.groupBy(
         F.array_join(F.slice("words", 2, F.size("words") - 1), " ").alias("item"), "source_company", F.get("words", F.lit(0)).alias("brand"),
-    ).agg(F.sum("unit_price_inr").alias("prices"), F.count(F.lit(1)).alias("rows"))
+    ).agg(F.sum("prices").alias("prices"), F.sum("rows").alias("rows"))
     columns = []
     for spec, side in ((FEED_A, "a"), (FEED_B, "b")):
         own = F.col("source_company") == spec.label
