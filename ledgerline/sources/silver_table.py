@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.dates import month_bucket
 from ledgerline.operators.aggregates import orders_count, revenue_sum
-from ledgerline.operators.dedupe import keep_first
+from ledgerline.operators.dedupe import first_rows, keep_first
 from ledgerline.plans.gold import monthly_from_totals
 from ledgerline.plans.silver import silver_order, to_silver
 from ledgerline.sources.feeds import SHARED_COLUMNS, SILVER_SCHEMA
@@ -88,7 +88,7 @@ class SilverTable:
             before = self._rows([v for v in stored if v.bucket in touched])
             # Both sides hold an id once, so no id can crowd a bucket.
             both = before.select(*incoming.columns).unionByName(incoming).repartition("bucket")
-            self._add_version(keep_first(both, within=("bucket",)), max((v.merge for v in stored), default=0) + 1, buckets)
+            self._add_version(first_rows(both, ("bucket", "order_id")), max((v.merge for v in stored), default=0) + 1, buckets)
         incoming.unpersist()
         return len(touched)
 
