@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +26,15 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.dates import month_bucket
 from ledgerline.operators.aggregates import orders_count, revenue_sum
-from ledgerline.operators.dedupe import first_rows, keep_first
+from ledgerline.operators.dedupe import first_rows, reduce_missing
 from ledgerline.plans.gold import monthly_from_totals
 from ledgerline.plans.silver import silver_order, to_silver
 from ledgerline.sources.feeds import SHARED_COLUMNS, SILVER_SCHEMA
 
 #: Choose it so that a bucket holds about a gigabyte; a table keeps the number it began with.
 DEFAULT_BUCKETS = 32
+#: So many rows are sorted in memory.
+ROWS_PER_TASK = 1_000_000
 
 ROWS = T.StructType([SILVER_SCHEMA[name] for name in SHARED_COLUMNS]
                     + [T.StructField("ingest_seq", T.LongType()), T.StructField("source_rank", T.IntegerType())])
@@ -80,17 +81,18 @@ class SilverTable:
         """Merge cleaned rows (with ``source_rank``) in; returns how many buckets were written."""
         stored = self._latest().collect()  # one line per bucket
         buckets = stored[0].buckets if stored else self.buckets
-        incoming = keep_first(cleaned.select(*ROWS.fieldNames())).withColumn(
-            "bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int"))
-        incoming = incoming.persist(StorageLevel.DISK_ONLY)
-        touched = {row.bucket for row in incoming.select("bucket").distinct().collect()}
-        if touched:
-            before = self._rows([v for v in stored if v.bucket in touched])
-            # Both sides hold an id once, so no id can crowd a bucket.
-            both = before.select(*incoming.columns).unionByName(incoming).repartition("bucket")
-            self._add_version(first_rows(both, ("bucket", "order_id")), max((v.merge for v in stored), default=0) + 1, buckets)
-        incoming.unpersist()
-        return len(touched)
+        number = F.xxhash64("order_id")
+        bucket = F.pmod(number, F.lit(buckets)).cast("int")
+        arrived = {r.bucket: r["count"] for r in cleaned.groupBy(bucket.alias("bucket")).count().collect()}
+        if arrived:
+            before = self._rows([v for v in stored if v.bucket in arrived]).drop("version")
+            # A large bucket is dealt to several tasks, each with all rows of its ids.
+            shares = 1 + (max(arrived.values()) + before.count() // len(arrived)) // ROWS_PER_TASK
+            incoming = reduce_missing(cleaned.select(*ROWS.fieldNames())).withColumn("bucket", bucket)
+            both = before.unionByName(incoming).withColumn("share", F.pmod(number, F.lit(buckets * shares)))
+            rows = first_rows(both.repartition("share"), ("bucket", "share", "order_id")).drop("share")
+            self._add_version(rows, max((v.merge for v in stored), default=0) + 1, buckets)
+        return len(arrived)
 
     def _add_version(self, rows: DataFrame, merge: int, buckets: int) -> None:
         version = f"v{uuid.uuid4().hex}"
