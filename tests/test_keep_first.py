@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from ledgerline import jobs
 from ledgerline.operators.dedupe import keep_first
+from ledgerline.plans.runs import sales_run
 from ledgerline.plans.silver import build_silver, stacked
 from ledgerline.sources import silver_table
 from ledgerline.sources.tables import load_sources
@@ -35,3 +37,10 @@ def test_large_buckets_are_merged_by_several_tasks(spark, data_root, tmp_path, m
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sorted(map(str, table.silver().collect())) == sorted(map(str, build_silver(sources).collect()))
     assert len([f for f in table.rows().inputFiles() if "bucket=0" in f]) > 1
+
+
+def test_only_what_a_job_reads_is_stored(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001/"
+    run = sales_run(spark, folder)
+    assert jobs.duplicate_order_audit(spark, folder).count() > 0 and not run.current
+    assert jobs.approx_distinct_products_by_month(spark, folder).count() > 0 and set(run.current) == {"kept"}
