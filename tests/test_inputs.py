@@ -52,7 +52,7 @@ def feeds(spark, data_root, tmp_path):
     source, folder = f"{data_root}/sf0.001", tmp_path / "feeds"
     folder.mkdir()
     for name in INPUT_TABLES:
-        shutil.copy(f"{source}/{name}.parquet", folder / f"{name}.parquet")
+        shutil.copyfile(f"{source}/{name}.parquet", folder / f"{name}.parquet")
     return folder
 
 
