@@ -51,7 +51,8 @@ class QualityStream:
     def _count_into(self, name: str, sums: list):
         def count(batch: DataFrame, number: int) -> None:
             days = batch.groupBy("source", utc_date("received_at").alias("arrival_date")).agg(*sums)
-            days.withColumn("batch", F.lit(number).cast("long")).coalesce(1).write.mode("append").parquet(f"{self.store}/{name}")
+            # Repartitioned, the few sums go to one file; coalesced, one task would also add them up.
+            days.withColumn("batch", F.lit(number).cast("long")).repartition(1).write.mode("append").parquet(f"{self.store}/{name}")
         return count
 
     def counters(self) -> DataFrame:

@@ -130,3 +130,20 @@ def test_closed_days_count_replays_once_and_ignore_dates_to_come(spark, source,
         job = landing.run(ClosingDailyRevenue(spark, str(tmp_path / "store"), str(tmp_path / "checkpoint")))
     got = {r.order_date.isoformat(): (r.total_orders, r.total_units_sold, r.total_revenue_inr) for r in job.closed_days().collect()}
     assert got == {f"2024-01-{d:02d}": (1, 2, 3.0) for d in range(1, 13) if d != 6}
+
+
+def test_quality_days_are_summed_by_several_tasks(spark, source, tmp_path):
+    stream = QualityStream(spark, str(tmp_path / "store"), str(tmp_path / "checkpoint"))
+    batch = annotated_stream(source.feed_a, source.feed_b, source.department_map, source.region_map).withColumnRenamed("source_company", "source")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in a stream with state
+    spark.sparkContext.setJobGroup("quality days", "")
+    try:
+        stream._count_into("first", [F.count(F.lit(1)).alias("lines")])(batch, 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("quality days") for s in tracker.getJobInfo(job).stageIds]
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in [s.numTasks for s in stages if s]
+    assert len(spark.read.parquet(str(tmp_path / "store" / "first")).inputFiles()) == 1
