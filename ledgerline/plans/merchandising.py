@@ -42,21 +42,24 @@ def company_price_gap(silver: DataFrame) -> DataFrame:
     return both.select("item", "brands_a", "brands_b", "avg_price_a", "avg_price_b", gap.alias("gap_pct"))
 
 
-def order_products(lines: DataFrame) -> DataFrame:
-    """(source_company, order_id, product_name): each product once per order, lines without id or name left out."""
+def order_products(lines: DataFrame, tasks: int) -> DataFrame:
+    """(source_company, products): each order's product names, once each and sorted; lines without id or name are left out.
+
+    The lines are dealt by order to ``tasks`` tasks, and no later step shuffles them again.
+    """
     named = null_if_missing("order_id").isNotNull() & null_if_missing("product_name").isNotNull()
-    return lines.where(named).select("source_company", "order_id", "product_name").distinct()
+    dealt = lines.where(named).select("source_company", "order_id", "product_name").repartition(tasks, "source_company", "order_id")
+    return dealt.groupBy("source_company", "order_id").agg(F.sort_array(F.collect_set("product_name")).alias("products")).drop("order_id")
 
 
 def products_bought_together(baskets: DataFrame) -> DataFrame:
     """Every pair of products that shares an order of ``order_products``, with its lift; read several times, so store it."""
-    sold = baskets.groupBy("source_company", "product_name").agg(F.count(F.lit(1)).alias("orders"))
-    orders = baskets.groupBy("source_company", "order_id").agg(F.count(F.lit(1)).alias("products"))
-    companies = orders.groupBy("source_company").agg(F.count(F.lit(1)).alias("all_orders"))
-    # Only orders of several products hold pairs; most have one.
-    several = baskets.join(orders.where("products > 1"), ["source_company", "order_id"], "left_semi")
-    side = lambda name: several.select("source_company", "order_id", F.col("product_name").alias(name))
-    pairs = side("product_a").join(side("product_b"), ["source_company", "order_id"]).where("product_a < product_b")
+    sold = baskets.select("source_company", F.explode("products").alias("product")).groupBy("source_company", "product").agg(
+        F.count(F.lit(1)).alias("orders"))
+    companies = baskets.groupBy("source_company").agg(F.count(F.lit(1)).alias("all_orders"))
+    # Names are sorted, so a product's partners are those after it.
+    firsts = baskets.where(F.size("products") > 1).select("source_company", "products", F.posexplode("products").alias("at", "product_a"))
+    pairs = firsts.select("source_company", "product_a", F.explode(F.slice("products", F.col("at") + 2, F.size("products"))).alias("product_b"))
     counted = pairs.groupBy("source_company", "product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
     for name in ("a", "b"):
         counted = counted.join(sold.toDF("source_company", f"product_{name}", f"orders_{name}"), ["source_company", f"product_{name}"])
