@@ -244,7 +244,17 @@ def dedupe_line_loss(stacked: DataFrame, kept: DataFrame) -> DataFrame:
         F.sum("revenue").cast("double").alias("dropped_revenue_inr"))
 
 
-def basket_size_distribution(stacked: DataFrame) -> DataFrame:
-    lines = distinct_lines(stacked.where(F.col("order_id").isNotNull()), "source_rank", "source_company", "order_id")
-    per_order = lines.groupBy("source_company", "order_id").agg(F.count(F.lit(1)).cast("int").alias("lines"))
-    return per_order.groupBy("source_company", "lines").agg(F.count(F.lit(1)).alias("orders"))
+def basket_size_distribution(stacked: DataFrame, tasks: int) -> DataFrame:
+    """Orders by their number of lines, per company; the rows are dealt to ``tasks`` tasks once."""
+    # Empty text and NA tokens may stand on very many rows: these are dealt by line, and added up at the end.
+    missing = is_missing_text("order_id")
+    named = stacked.where(F.col("order_id").isNotNull()).select(
+        "source_company", "order_id", "ingest_seq", F.when(missing, F.col("ingest_seq")).alias("spread"))
+    counted = named.repartition(tasks, "order_id", "spread").distinct().groupBy("source_company", "order_id", "spread").agg(
+        F.count(F.lit(1)).alias("lines"))
+    once = F.col("spread").isNull()
+    sizes = counted.groupBy("source_company", F.when(~once, F.col("order_id")).alias("missing_id"), F.when(once, F.col("lines")).alias("lines")).agg(
+        F.count(F.lit(1)).alias("rows"))
+    # Each row of a missing id is one line of a single order.
+    size = F.coalesce("lines", "rows").cast("int").alias("lines")
+    return sizes.groupBy("source_company", size).agg(F.sum(F.when(F.col("missing_id").isNull(), F.col("rows")).otherwise(1)).alias("orders"))

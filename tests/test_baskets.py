@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from ledgerline.plans import merchandising
+from ledgerline.plans import audits, merchandising
 from ledgerline.sources import tables
 
 LINES = "source_company string, order_id string, product_name string, ingest_seq long"
@@ -25,6 +25,13 @@ def shuffles_of_rows(df, column):
     return len(re.findall(rf"Exchange hashpartitioning\([^)]*{column}#", plan))
 
 
+@pytest.mark.parametrize("tasks", [1, 5])
+def test_orders_by_number_of_lines(lines, tasks):
+    sizes = audits.basket_size_distribution(lines, tasks)
+    assert {tuple(r) for r in sizes.collect()} == {("A", 4, 1), ("A", 1, 1), ("B", 1, 2), ("B", 2, 2)}
+    assert dict(sizes.dtypes) == {"source_company": "string", "lines": "int", "orders": "bigint"}
+
+
 @pytest.mark.parametrize("tasks", [1, 5])
 def test_every_pair_of_products_in_an_order(lines, tasks):
     baskets = merchandising.order_products(lines, tasks)
@@ -38,3 +45,5 @@ def test_lines_are_dealt_once_to_tasks_of_bounded_size(spark, data_root, lines,
     assert sources.tasks() >= (sources.feed_a.count() + sources.feed_b.count()) / 100
     baskets = merchandising.order_products(lines, 7)
     assert baskets.rdd.getNumPartitions() == 7 and shuffles_of_rows(baskets, "order_id") == 1
+    assert shuffles_of_rows(audits.basket_size_distribution(lines, 7), "ingest_seq") == 0
+    assert shuffles_of_rows(audits.basket_size_distribution(lines, 7), "spread") == 1
